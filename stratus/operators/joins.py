@@ -10,6 +10,8 @@ and is broadcast explicitly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,8 +91,11 @@ def full_table(observations: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def merge_with_suffixes(locations: DataFrame, observations: DataFrame) -> DataFrame:
-    """Location-first join keeping all 19 columns; clashing names get ``_loc`` and ``_wea``."""
+def merge_with_suffixes(locations: DataFrame, observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Location-first join keeping all 19 columns; clashing names get ``_loc`` and ``_wea``.
+
+    ``carry`` names extra observation columns passed through after the 19.
+    """
     loc = locations.alias("l")
     o = observations.alias("o")
     joined = loc.join(o, F.col("l.id") == F.col("o.location_id"), "inner")
@@ -114,6 +119,7 @@ def merge_with_suffixes(locations: DataFrame, observations: DataFrame) -> DataFr
         F.col("o.weather_code"),
         F.col("o.raw_json"),
         F.col("o.created_at").alias("created_at_wea"),
+        *[F.col(f"o.{c}") for c in carry],
     )
 
 

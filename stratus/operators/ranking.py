@@ -39,12 +39,29 @@ def preview_rows(full: DataFrame, n: int = 5) -> DataFrame:
     return full.orderBy(*[F.asc_nulls_last(c) for c in PREVIEW_ORDER]).limit(int(n))
 
 
-def sample_rows(df: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
+DRAW = "_draw"
+
+
+def with_draw(df: DataFrame, seed: int = 42) -> DataFrame:
+    """Give every row an independent uniform key from ``rand(seed)``.
+
+    Apply it to a frame read straight from files, before any shuffle: file
+    splits and the row order inside them are fixed, so the same seed over the
+    same files and settings gives every row the same key, while row order after
+    a shuffle is not fixed.
+    """
+    return df.withColumn(DRAW, F.rand(int(seed)))
 
-    Each row gets an independent uniform key from ``rand(seed)`` and the
-    ``n`` smallest keys win, so repeated rows can each be drawn. The same
-    seed over the same input files and settings gives the same rows.
+
+def take_drawn(df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``min(n, rows)`` rows with the smallest keys from :func:`with_draw`.
+
+    Keys are independent per row, so this is a uniform sample without
+    replacement by row position: repeated rows can each be drawn.
     """
-    keyed = df.withColumn("_draw", F.rand(int(seed)))
-    return keyed.orderBy("_draw").limit(int(n)).drop("_draw")
+    return df.orderBy(DRAW).limit(int(n)).drop(DRAW)
+
+
+def sample_rows(df: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows of a frame read straight from files, drawn uniformly."""
+    return take_drawn(with_draw(df, seed), n)

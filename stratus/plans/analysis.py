@@ -247,8 +247,14 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
-    """Exactly n rows of the location-first joined frame drawn at random with a seed."""
-    return ranking.sample_rows(merge_with_suffixes(spark, data_dir), n, seed)
+    """Exactly n rows of the location-first joined frame drawn at random with a seed.
+
+    Keys are drawn on the observation scan, before the join can shuffle rows.
+    """
+    use_utc(spark)
+    keyed = ranking.with_draw(tables.observations(spark, data_dir), seed)
+    merged = joins.merge_with_suffixes(tables.locations(spark, data_dir), keyed, carry=(ranking.DRAW,))
+    return ranking.take_drawn(merged, n)
 
 
 def state_filter(spark: SparkSession, data_dir: str, state: str = "WA") -> DataFrame:
