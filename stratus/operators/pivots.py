@@ -128,9 +128,18 @@ def season_slice(daily: DataFrame, season: str, years: Sequence[int] = YEARS) ->
     return pivot.select("city", *[f"{key}_{y}" for y in years])
 
 
-def year_slice(daily: DataFrame, year: int) -> DataFrame:
-    """The four season-year columns of one year; the year must equal the label's year exactly."""
-    return season_year_pivot(daily, (int(year),))
+def year_slice(daily: DataFrame, year: int, years: Sequence[int] = YEARS) -> DataFrame:
+    """The four season-year columns of one year of the season-year table.
+
+    The year must equal a label's year exactly. A year the table does not
+    cover gives its four columns all NULL, with every city kept.
+    """
+    year = int(year)
+    if year in years:
+        return season_year_pivot(daily, (year,))
+    _, names = season_year_labels((year,))
+    cities = daily_rows(daily).select("city").distinct()
+    return cities.select("city", *[F.lit(None).cast("decimal(38,18)").alias(n) for n in names])
 
 
 def city_year_lookup(daily: DataFrame, city: str, year: int) -> DataFrame:

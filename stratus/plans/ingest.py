@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import coverage, joins, locations as loc_ops, quality
-from stratus.session import run_dir, run_time, use_utc
+from stratus.session import run_dir, run_time, shared_dir, use_utc
 from stratus.sinks import csv_export, tables as sink
 from stratus.sources import payloads, staged_csv, tables
 
@@ -115,6 +115,7 @@ def reload_staged(
     """
     spark = lines.sparkSession
     sink.prepare_writes(spark)
+    shared_dir(spark)
     facts_path = facts_path or f"{out_dir}/weather_observation"
     rejected_path = f"{out_dir}/rejected_files"
     report = staged_csv.file_report(lines, stored_locations).checkpoint(eager=True)
@@ -153,6 +154,7 @@ def append_staged_file(
     """
     spark = lines.sparkSession
     sink.prepare_writes(spark)
+    shared_dir(spark)
     report = staged_csv.file_report(lines, stored_locations).collect()
     if not report:
         raise AppendRefused("staged file not found")

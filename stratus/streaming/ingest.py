@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratus import schemas
 from stratus.sources import payloads
-from stratus.session import run_time
+from stratus.session import run_time, shared_dir
 
 
 def start(
@@ -35,6 +35,7 @@ def start(
     clock=run_time,
 ) -> StreamingQuery:
     """Run the ingestion stream, writing per-batch hour winners and quarantined answers under ``out_dir``."""
+    shared_dir(responses.sparkSession)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         written_at: dt.datetime = clock()

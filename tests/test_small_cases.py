@@ -336,3 +336,28 @@ def test_drop_empty_columns(full):
     gone = {r.column_name for r in report.collect() if not r.kept}
     assert gone == {"feels_like", "pressure", "raw_json"}
     assert "pressure" not in dropped.columns and "temperature" in dropped.columns
+
+
+def test_year_slice_outside_the_table_is_null(spark, full):
+    daily = reports.avg_daily_stats(full, as_double=False)
+    inside = pivots.year_slice(daily, 2024).collect()
+    outside = pivots.year_slice(daily, 2031).collect()
+    assert sorted(r.city for r in inside) == sorted(r.city for r in outside) == ["Bothell", "Portland"]
+    assert all(v is None for r in outside for v in list(r)[1:])
+    assert pivots.year_slice(daily, 2031).columns == ["city", "winter_2031", "spring_2031", "summer_2031", "fall_2031"]
+
+
+def test_season_slice_rejects_unknown_season(full):
+    daily = reports.avg_daily_stats(full, as_double=False)
+    assert pivots.season_slice(daily, "WINTER").columns == ["city", "winter_2023", "winter_2024", "winter_2025"]
+    with pytest.raises(ValueError):
+        pivots.season_slice(daily, "monsoon")
+
+
+def test_city_year_lookup_fails_for_unknown_city(full):
+    daily = reports.avg_daily_stats(full, as_double=False)
+    got = [tuple(r) for r in pivots.city_year_lookup(daily, "Portland", 2024).collect()]
+    assert [g[0] for g in got] == ["Winter 2024", "Spring 2024", "Summer 2024", "Fall 2024"]
+    assert got[0][1] == pytest.approx(0.15) and got[1][1] is None
+    with pytest.raises(Exception, match="city has no row: Nowhere"):
+        pivots.city_year_lookup(daily, "Nowhere", 2024).collect()
