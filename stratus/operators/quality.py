@@ -140,6 +140,22 @@ def check_location_table(locations: DataFrame) -> None:
     )
 
 
+def conform(df: DataFrame, schema: T.StructType, loaded_at: Column) -> DataFrame:
+    """Type rows to a stored table's schema, matching columns by name.
+
+    Columns the rows lack are NULL, extra columns are dropped, and a missing
+    or NULL ``created_at`` takes ``loaded_at``, as the table's default does.
+    """
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        value = F.col(field.name).cast(field.dataType) if field.name in present else F.lit(None).cast(field.dataType)
+        if field.name == "created_at":
+            value = F.coalesce(value, loaded_at.cast(field.dataType))
+        cols.append(value.alias(field.name))
+    return df.select(*cols)
+
+
 def description_backfill(observations: DataFrame, patch: dict[int, str] | None = None) -> DataFrame:
     """Fill NULL descriptions from the code patch; every other value is unchanged."""
     return observations.withColumn(

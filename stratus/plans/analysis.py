@@ -31,6 +31,12 @@ def daily_view(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- views -----------------------------------------------------------------
 
 
+def table_scan(spark: SparkSession, data_dir: str, name: str = "weather_observation") -> DataFrame:
+    """One stored table, whole, with its declared schema."""
+    use_utc(spark)
+    return tables.read_table(spark, data_dir, name)
+
+
 def full_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide view of each observation with its location, registered as ``full_table``."""
     df = joined(spark, data_dir)

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from stratus.operators import coverage, joins, locations as loc_ops, quality
 from stratus.session import run_dir, run_time, shared_dir, use_utc
 from stratus.sinks import csv_export, tables as sink
-from stratus.sources import payloads, staged_csv, tables
+from stratus import schemas
+from stratus.functions import keys
+from stratus.functions import weather_codes as codes
+from stratus.sources import api, payloads, staged_csv, tables
 
 
 def _now(at: dt.datetime | None) -> Column:
@@ -296,3 +299,58 @@ def description_backfill(spark: SparkSession, data_dir: str, patch: dict[int, st
     sink.write_fact_table(quality.description_backfill(tables.observations(spark, data_dir), patch), target)
     return sink.read_fact_table(spark, target)
 
+
+
+def location_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seed list of locations to upsert, in input order."""
+    use_utc(spark)
+    return tables.location_seed(spark, data_dir).orderBy("seed_order")
+
+
+def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One request per stored location and year 2023-2025, with the year's first and last day."""
+    use_utc(spark)
+    return api.request_plan(tables.locations(spark, data_dir))
+
+
+def observation_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of every loadable saved answer in the staging-file layout, fields renamed to table columns."""
+    use_utc(spark)
+    classified = payloads.classify(tables.api_responses(spark, data_dir), tables.locations(spark, data_dir))
+    return payloads.staging_rows(payloads.usable_hours(classified))
+
+
+def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id each loaded hour gets: UUID text determined by its location and hour."""
+    use_utc(spark)
+    classified = payloads.classify(tables.api_responses(spark, data_dir), tables.locations(spark, data_dir))
+    hours = payloads.usable_hours(classified).select("location_id", "observed_at").distinct()
+    return hours.select(keys.observation_id("location_id", "observed_at").alias("id"), "location_id", "observed_at")
+
+
+def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened hours of the saved answers typed to the fact table; omitted columns are NULL.
+
+    ``created_at`` takes the run time, as the table's default does.
+    """
+    use_utc(spark)
+    hours = payloads.hourly_flatten(
+        tables.api_responses(spark, data_dir).join(
+            tables.locations(spark, data_dir).select(F.col("id").alias("location_id")), "location_id", "left_semi"
+        )
+    )
+    return quality.conform(hours, schemas.OBSERVATION, _now(None))
+
+
+def weather_code_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation's weather code with the description the code map gives (NULL when unmapped)."""
+    use_utc(spark)
+    obs = tables.observations(spark, data_dir)
+    return obs.select("id", "weather_code", codes.decode("weather_code").alias("decoded_description"))
+
+
+def partition_slug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export slice name of every stored location."""
+    use_utc(spark)
+    loc = tables.locations(spark, data_dir)
+    return loc.select(F.col("id").alias("location_id"), "city", "state", keys.city_slug("city", "state").alias("slug"))

@@ -41,15 +41,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     gives no rows.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", "*.csv")
+        spark.read.option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "false")
-        .text(folder)
-        .select(F.input_file_name().alias("_path"), "value")
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
     lines = files.select(
         F.lit(folder).alias("folder"),
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        "file_name",
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("_pos", "line"),
     )
     return lines.select("folder", "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")

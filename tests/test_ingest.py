@@ -351,3 +351,32 @@ def test_fetch_runs_on_executors(spark, locations):
     for attempts in per_request.values():
         assert sorted(attempts) == [(1, None), (2, 200)]
     assert len({r.response_id for r in rows}) == len(rows)
+
+
+def test_read_folder_numbers_lines_of_real_files(spark, locations):
+    folder = fresh_dir()
+    good = "\n".join([HEADER, line(0), line(1, code="3.5")]) + "\n"
+    other = "\r\n".join([HEADER, line(2)])
+    with open(f"{folder}/b_2024.csv", "w", encoding="utf-8") as f:
+        f.write(good)
+    with open(f"{folder}/a_2024.csv", "w", encoding="utf-8") as f:
+        f.write(other)
+    with open(f"{folder}/notes.txt", "w", encoding="utf-8") as f:
+        f.write("not a staged file\n")
+    lines = staged_csv.read_folder(spark, folder)
+    got = sorted((r.file_name, r.line_number, r.line) for r in lines.collect())
+    assert [g[:2] for g in got] == [("a_2024.csv", 1), ("a_2024.csv", 2), ("b_2024.csv", 1), ("b_2024.csv", 2), ("b_2024.csv", 3)]
+    assert got[1][2] == line(2)
+    report = {r.file_name: r.reason for r in staged_csv.file_report(lines, locations).collect()}
+    assert report == {"a_2024.csv": None, "b_2024.csv": "bad_weather_code"}
+
+
+def test_read_folder_without_files_is_empty(spark):
+    assert staged_csv.read_folder(spark, fresh_dir()).count() == 0
+
+
+def test_read_folder_keeps_file_names_as_written(spark):
+    folder = fresh_dir()
+    with open(f"{folder}/coeur_d'alène_id_2024.csv", "w", encoding="utf-8") as f:
+        f.write(HEADER + "\n")
+    assert [r.file_name for r in staged_csv.read_folder(spark, folder).collect()] == ["coeur_d'alène_id_2024.csv"]

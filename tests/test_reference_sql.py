@@ -26,6 +26,7 @@ ORDERED = {
     "coldest_cities",
     "preview_rows",
     "temperature_series",
+    "location_seed",
 }
 
 
