@@ -361,3 +361,20 @@ def test_city_year_lookup_fails_for_unknown_city(full):
     assert got[0][1] == pytest.approx(0.15) and got[1][1] is None
     with pytest.raises(Exception, match="city has no row: Nowhere"):
         pivots.city_year_lookup(daily, "Nowhere", 2024).collect()
+
+
+def test_month_city_transpose_matches_city_month_means(spark, small_dir):
+    from stratus.plans import analysis
+
+    wide = analysis.month_city_transpose(spark, small_dir).collect()
+    assert [r.month for r in wide] == ["January", "February", "March", "April"]
+    means = {
+        (r.city, r.month): r.avg_temperature
+        for r in analysis.city_month_means(spark, small_dir).where(F.col("month_number") <= 4).collect()
+    }
+    cities = {c for c, _ in means if means[(c, _)] is not None}
+    for row in wide:
+        d = row.asDict()
+        for city in cities:
+            expected = means.get((city, row.month))
+            assert (d[city] is None and expected is None) or d[city] == pytest.approx(expected, rel=1e-12)
