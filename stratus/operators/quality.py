@@ -113,31 +113,43 @@ def require_none(violations: DataFrame, what: str, count_col: str | None = None)
         raise ContractViolation(f"{what}: {shown}")
 
 
+def _labelled(df: DataFrame, check: str, detail) -> DataFrame:
+    return df.select(F.lit(check).alias("check"), detail.cast("string").alias("detail"))
+
+
+def table_violations(
+    table: str, df: DataFrame, locations: DataFrame | None = None
+) -> DataFrame:
+    """Every contract violation of one table as ``(check, detail)`` rows, in one frame.
+
+    Combining the checks lets a writer test them all with a single job.
+    """
+    nulls = not_null_violations({table: df}, {table: REQUIRED_COLUMNS[table]}).where(F.col("null_rows") > 0)
+    parts = [
+        _labelled(nulls, "required value missing", F.concat_ws(" ", "column_name", F.lit("NULL in"), "null_rows", F.lit("rows")))
+    ]
+    repeats = unique_violations({table: df}, {table: UNIQUE_KEYS[table]})
+    parts.append(_labelled(repeats, "key repeated", F.concat_ws(" ", "key_name", "key_value")))
+    if locations is not None:
+        orphans = orphan_rows({table: df}, locations)
+        parts.append(_labelled(orphans, "unknown location", F.concat_ws(" ", "id", "location_id")))
+    return _union(parts)
+
+
+def _require_clean(violations: DataFrame) -> None:
+    found = violations.limit(5).collect()
+    if found:
+        raise ContractViolation("; ".join(f"{r['check']}: {r['detail']}" for r in found))
+
+
 def check_fact_table(facts: DataFrame, locations: DataFrame) -> None:
     """Refuse a fact table with a NULL key, a repeated key or an unknown location."""
-    require_none(
-        not_null_violations({"weather_observation": facts}, {"weather_observation": REQUIRED_COLUMNS["weather_observation"]}),
-        "required value missing",
-        "null_rows",
-    )
-    require_none(
-        unique_violations({"weather_observation": facts}, {"weather_observation": UNIQUE_KEYS["weather_observation"]}),
-        "key repeated",
-    )
-    require_none(orphan_rows({"weather_observation": facts}, locations), "unknown location")
+    _require_clean(table_violations("weather_observation", facts, locations))
 
 
 def check_location_table(locations: DataFrame) -> None:
     """Refuse a location table with a NULL required value or a repeated id or coordinate pair."""
-    require_none(
-        not_null_violations({"weather_location": locations}, {"weather_location": REQUIRED_COLUMNS["weather_location"]}),
-        "required value missing",
-        "null_rows",
-    )
-    require_none(
-        unique_violations({"weather_location": locations}, {"weather_location": UNIQUE_KEYS["weather_location"]}),
-        "key repeated",
-    )
+    _require_clean(table_violations("weather_location", locations))
 
 
 def conform(df: DataFrame, schema: T.StructType, loaded_at: Column) -> DataFrame:

@@ -171,7 +171,12 @@ def append_staged_file(
     )
     quality.require_none(inside, "key repeated within the file")
     existing_ids = observations.select(F.col("id").alias("_id"))
-    existing_hours = observations.select(F.col("location_id").alias("_loc"), F.col("observed_at").alias("_at"))
+    # Only the file's own locations can clash on an hour; narrowing to them first
+    # lets the scan skip row groups and keeps the hour join small.
+    file_locations = new_rows.select(F.col("location_id").alias("_loc")).distinct()
+    existing_hours = observations.select(F.col("location_id").alias("_loc"), F.col("observed_at").alias("_at")).join(
+        file_locations, "_loc", "left_semi"
+    )
     clash_id = new_rows.join(existing_ids, new_rows["id"] == existing_ids["_id"], "left_semi").select(
         F.lit("id").alias("key"), F.col("id").alias("value")
     )

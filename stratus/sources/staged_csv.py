@@ -89,22 +89,38 @@ def file_report(lines: DataFrame, locations: DataFrame) -> DataFrame:
     The header is checked first; otherwise the reason is that of the first
     invalid data line in line order.
     """
-    known = locations.select(F.col("id").alias("_known_id")).distinct()
-    data = split_lines(lines)
-    loc = _field(schemas.STAGED_CSV_COLUMNS.index("location_id"))
-    data = data.join(known, loc == F.col("_known_id"), "left")
-    reason = F.coalesce(line_reason(), F.when(F.col("_known_id").isNull(), F.lit("unknown_location")))
-    per_line = data.select("folder", "file_name", "line_number", reason.alias("reason"))
-    line_side = per_line.groupBy("folder", "file_name").agg(
+    data = split_lines(lines).select(
+        "folder",
+        "file_name",
+        "line_number",
+        _field(schemas.STAGED_CSV_COLUMNS.index("location_id")).alias("_loc"),
+        line_reason().alias("_reason"),
+    )
+    line_side = data.groupBy("folder", "file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
-        F.min_by("reason", F.when(F.col("reason").isNotNull(), F.col("line_number"))).alias("line_reason"),
+        F.min(F.when(F.col("_reason").isNotNull(), F.col("line_number"))).alias("_bad_line"),
+        F.min_by("_reason", F.when(F.col("_reason").isNotNull(), F.col("line_number"))).alias("_bad_reason"),
+    )
+    # Locations are checked per file and location id (a file holds one location),
+    # so only a handful of rows per file meet the location table.
+    known = locations.select(F.col("id").alias("_known_id")).distinct()
+    file_locations = data.groupBy("folder", "file_name", "_loc").agg(F.min("line_number").alias("_first_line"))
+    unknown = (
+        file_locations.join(known, F.col("_loc") == F.col("_known_id"), "left_anti")
+        .groupBy("folder", "file_name")
+        .agg(F.min("_first_line").alias("_unknown_line"))
     )
     headers = (
         lines.groupBy("folder", "file_name")
         .agg(F.max(F.when(F.col("line_number") == 1, F.col("line") == F.lit(HEADER))).alias("_header_ok"))
     )
-    report = headers.join(line_side, ["folder", "file_name"], "left")
-    reason = F.when(~F.coalesce(F.col("_header_ok"), F.lit(False)), F.lit("bad_header")).otherwise(F.col("line_reason"))
+    report = headers.join(line_side, ["folder", "file_name"], "left").join(unknown, ["folder", "file_name"], "left")
+    # The first invalid line decides; a line that is both malformed and unknown reports its format problem.
+    unknown_first = F.col("_unknown_line").isNotNull() & (
+        F.col("_bad_line").isNull() | (F.col("_unknown_line") < F.col("_bad_line"))
+    )
+    line_reason_col = F.when(unknown_first, F.lit("unknown_location")).otherwise(F.col("_bad_reason"))
+    reason = F.when(~F.coalesce(F.col("_header_ok"), F.lit(False)), F.lit("bad_header")).otherwise(line_reason_col)
     return report.select(
         "folder",
         "file_name",

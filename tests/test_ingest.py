@@ -380,3 +380,17 @@ def test_read_folder_keeps_file_names_as_written(spark):
     with open(f"{folder}/coeur_d'alène_id_2024.csv", "w", encoding="utf-8") as f:
         f.write(HEADER + "\n")
     assert [r.file_name for r in staged_csv.read_folder(spark, folder).collect()] == ["coeur_d'alène_id_2024.csv"]
+
+
+def test_first_invalid_line_decides_the_reason(spark, locations):
+    rows = []
+    rows += lines_of("h", "unknown_first.csv", [HEADER, line(0), line(1, loc="L9"), line(2, code="x")])
+    rows += lines_of("h", "bad_first.csv", [HEADER, line(3, code="x"), line(4, loc="L9")])
+    rows += lines_of("h", "both_on_one_line.csv", [HEADER, line(5, loc="L9", code="x")])
+    df = spark.createDataFrame(rows, schemas.STAGED_CSV_LINE)
+    report = {r.file_name: r.reason for r in staged_csv.file_report(df, locations).collect()}
+    assert report == {
+        "unknown_first.csv": "unknown_location",
+        "bad_first.csv": "bad_weather_code",
+        "both_on_one_line.csv": "bad_weather_code",
+    }
