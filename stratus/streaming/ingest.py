@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus import schemas
 from stratus.sources import payloads
+from stratus.streaming import merge
 from stratus.session import run_time, shared_dir
 
 
@@ -55,17 +55,22 @@ def start(
 
 def fact_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current fact table: for every location-hour the row of the answer fetched last."""
-    hours = spark.read.parquet(f"{out_dir}/hours")
-    value = F.struct(*schemas.MEASURE_COLUMNS, "weather_code", "created_at")
-    order = F.struct("fetched_at", "response_id")
-    latest = (
-        hours.groupBy("location_id", "observed_at")
-        .agg(F.max_by(value, order).alias("_v"))
-        .select("location_id", "observed_at", "_v.*")
-    )
+    latest = merge.merged(spark, out_dir, "hours", HOUR_KEYS, _fetch_order)
     return payloads.to_fact_rows(latest.withColumnRenamed("created_at", "_written_at"), F.col("_written_at"))
 
 
+def compact(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the current hour winners so later reads skip the batches written so far."""
+    return merge.compact(spark, out_dir, "hours", HOUR_KEYS, _fetch_order)
+
+
+HOUR_KEYS = ["location_id", "observed_at"]
+
+
+def _fetch_order():
+    return F.struct("fetched_at", "response_id")
+
+
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every answer set aside so far, with its reason."""
     return spark.read.parquet(f"{out_dir}/quarantine")

@@ -1,0 +1,71 @@
+"""Merge-on-read of per-batch stream outputs, with compaction into snapshots.
+
+A stream writes each micro-batch to ``<out>/<kind>/batch_id=<n>``. The current
+state is the newest row of every key. A compaction writes that state as
+``<out>/snapshots/<kind>/upto=<n>``; later reads start from the newest snapshot
+and add only the batches after it, so reading cost stays bounded however long
+the stream runs. Nothing is deleted: older batches stay as an audit trail and
+can be removed by retention outside the job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str, kind: str) -> tuple[int | None, DataFrame | None]:
+    """The newest snapshot of ``kind`` and the last batch it covers, or ``(None, None)``."""
+    snaps = _read_or_none(spark, f"{out_dir}/snapshots/{kind}")
+    if snaps is None:
+        return None, None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, None
+    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+
+def merged(
+    spark: SparkSession, out_dir: str, kind: str, keys: Sequence[str], newest: Callable[[], Column] | None = None
+) -> DataFrame:
+    """The newest row of every key over the latest snapshot and the batches after it.
+
+    Rows are ranked by ``newest()`` (default: the batch id, a snapshot counting
+    as the batch it covers) with ``max_by``, which combines map-side.
+    """
+    upto, snapshot = latest_snapshot(spark, out_dir, kind)
+    batches = spark.read.parquet(f"{out_dir}/{kind}")
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") > upto)
+        batches = snapshot.withColumn("batch_id", F.lit(upto).cast(batches.schema["batch_id"].dataType)).unionByName(
+            batches
+        )
+    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
+    order = newest() if newest is not None else F.col("batch_id")
+    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_v"))
+    return latest.select(*keys, "_v.*")
+
+
+def compact(
+    spark: SparkSession, out_dir: str, kind: str, keys: Sequence[str], newest: Callable[[], Column] | None = None
+) -> int | None:
+    """Write the current state as a snapshot covering every batch so far; returns the last batch id."""
+    batches = _read_or_none(spark, f"{out_dir}/{kind}")
+    if batches is None:
+        return None
+    upto = batches.agg(F.max("batch_id")).first()[0]
+    state = merged(spark, out_dir, kind, keys, newest)
+    state.write.mode("overwrite").parquet(f"{out_dir}/snapshots/{kind}/upto={upto}")
+    return upto

@@ -9,8 +9,9 @@ city-description), not the observations.
 Each micro-batch writes the keys it changed (update mode) under
 ``updates/batch_id=<n>``, overwriting that folder, so a batch replayed after a
 restart rewrites the same output instead of adding to it. The current report
-is the newest row of every key, and means are finished from exact decimal
-sums and counts only then.
+is the newest row of every key (see :mod:`stratus.streaming.merge`, which
+also compacts), and means are finished from exact decimal sums and counts
+only then.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators import joins
+from stratus.streaming import merge
 
 
 def _join(observations: DataFrame, locations: DataFrame) -> DataFrame:
@@ -61,12 +63,18 @@ def start(state: DataFrame, out_dir: str, checkpoint: str, available_now: bool =
     return writer.start()
 
 
+DAILY_KEYS = ["city", "observation_date"]
+CONDITION_KEYS = ["city", "weather_description"]
+
+
 def current(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key across the written batches."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, "_v.*")
+    """The newest row of every key: the latest snapshot plus the batches written after it."""
+    return merge.merged(spark, out_dir, "updates", keys)
+
+
+def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
+    """Snapshot the current rows so later reads skip the batches written so far."""
+    return merge.compact(spark, out_dir, "updates", keys)
 
 
 def _rounded(sum_col: str, n_col: str):
@@ -75,7 +83,7 @@ def _rounded(sum_col: str, n_col: str):
 
 def daily_summary_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current daily summary: rounded means, extremes and row counts per city name and day."""
-    state = current(spark, out_dir, ["city", "observation_date"])
+    state = current(spark, out_dir, DAILY_KEYS)
     return state.select(
         "city",
         "observation_date",
@@ -90,7 +98,7 @@ def daily_summary_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def condition_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current rows per city name and weather description, most frequent first within a city."""
-    state = current(spark, out_dir, ["city", "weather_description"])
+    state = current(spark, out_dir, CONDITION_KEYS)
     return state.select("city", "weather_description", F.col("count").cast("bigint")).orderBy(
         F.asc_nulls_last("city"), F.desc("count"), F.asc_nulls_last("weather_description")
     )
