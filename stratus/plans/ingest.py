@@ -270,10 +270,11 @@ def reload_from_staged_csv(spark: SparkSession, data_dir: str, folder: str | Non
 
 
 def csv_file_append(spark: SparkSession, data_dir: str, folder: str | None = None, file_name: str | None = None) -> DataFrame:
-    """The fact table with one staged file appended (default: the first file by name), read back.
+    """The fact table with one staged file appended (default: the first file by name).
 
-    The stored table is copied to a new run folder and the file is appended
-    there, so the input stays untouched.
+    The stored table is left untouched: the appended rows are written to a new
+    run folder, and the result is the stored rows followed by that folder's
+    rows, which is what the table holds once the folder's files join it.
     """
     use_utc(spark)
     lines = tables.staged_csv_lines(spark, data_dir)
@@ -283,10 +284,8 @@ def csv_file_append(spark: SparkSession, data_dir: str, folder: str | None = Non
     one_file = in_folder.where(F.col("file_name") == F.lit(file_name))
     observations = tables.observations(spark, data_dir)
     target = f"{run_dir(spark, 'csv_file_append')}/weather_observation"
-    sink.prepare_writes(spark)
-    sink.write_fact_table(observations, target)
-    append_staged_file(one_file, sink.read_fact_table(spark, target), tables.locations(spark, data_dir), target)
-    return sink.read_fact_table(spark, target)
+    append_staged_file(one_file, observations, tables.locations(spark, data_dir), target)
+    return observations.unionByName(sink.read_fact_table(spark, target))
 
 
 def csv_export_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -394,3 +394,15 @@ def test_first_invalid_line_decides_the_reason(spark, locations):
         "bad_first.csv": "bad_weather_code",
         "both_on_one_line.csv": "bad_weather_code",
     }
+
+
+def test_append_job_on_a_made_up_table_folder(spark, locations, staged):
+    data_dir = fresh_dir()
+    facts = staged_csv.typed_rows(staged.where(F.col("file_name") == "good_a.csv"), F.lit(T0))
+    facts.write.parquet(f"{data_dir}/weather_observation.parquet")
+    locations.write.parquet(f"{data_dir}/weather_location.parquet")
+    staged.where(F.col("file_name").isin("good_a.csv", "other.csv")).write.parquet(f"{data_dir}/staged_csv_line.parquet")
+    result = ingest.csv_file_append(spark, data_dir, folder="g", file_name="other.csv")
+    assert sorted(r.id for r in result.collect()) == ["id-0", "id-1", "id-10", "id-2"]
+    with pytest.raises(quality.ContractViolation):
+        ingest.csv_file_append(spark, data_dir, folder="f", file_name="good_a.csv")
