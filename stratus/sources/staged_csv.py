@@ -58,8 +58,18 @@ def _field(i: int) -> Column:
     return F.element_at(F.col("_fields"), i + 1)
 
 
-def _blank_or(c: Column, pattern: str) -> Column:
-    return (c == "") | c.rlike(pattern)
+def _blank_or(c: Column, pattern: str, fits: Column) -> Column:
+    """Empty, or text of the pattern whose value passes ``fits``, so typing the file cannot overflow."""
+    return (c == "") | (c.rlike(pattern) & fits)
+
+
+def _fits_measure(c: Column) -> Column:
+    return c.try_cast("decimal(12,6)").isNotNull()
+
+
+def _fits_code(c: Column) -> Column:
+    whole = c.try_cast("decimal(20,6)")
+    return whole.isNotNull() & whole.between(-2147483648, 2147483647)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -72,14 +82,17 @@ def line_reason() -> Column:
     idx = {name: i for i, name in enumerate(schemas.STAGED_CSV_COLUMNS)}
     measures_ok = F.lit(True)
     for m in schemas.MEASURE_COLUMNS:
-        measures_ok = measures_ok & _blank_or(_field(idx[m]), DECIMAL_TEXT)
+        measures_ok = measures_ok & _blank_or(_field(idx[m]), DECIMAL_TEXT, _fits_measure(_field(idx[m])))
     ts = F.try_to_timestamp(_field(idx["observed_at"]), F.lit(TIME_FORMAT))
     return (
         F.when(F.size("_fields") != FIELD_COUNT, F.lit("field_count"))
         .when(_field(idx["id"]) == "", F.lit("missing_id"))
         .when(ts.isNull(), F.lit("bad_observed_at"))
         .when(~measures_ok, F.lit("bad_measure"))
-        .when(~_blank_or(_field(idx["weather_code"]), WHOLE_TEXT), F.lit("bad_weather_code"))
+        .when(
+            ~_blank_or(_field(idx["weather_code"]), WHOLE_TEXT, _fits_code(_field(idx["weather_code"]))),
+            F.lit("bad_weather_code"),
+        )
     )
 
 
@@ -138,7 +151,7 @@ def typed_rows(lines: DataFrame, loaded_at: Column) -> DataFrame:
         v = _field(idx[name])
         return F.when(v != "", v)
 
-    code = text("weather_code").cast("decimal(18,6)").cast("int")
+    code = text("weather_code").cast("decimal(20,6)").cast("int")
     return split_lines(lines).select(
         text("id").alias("id"),
         text("location_id").alias("location_id"),

@@ -406,3 +406,15 @@ def test_append_job_on_a_made_up_table_folder(spark, locations, staged):
     assert sorted(r.id for r in result.collect()) == ["id-0", "id-1", "id-10", "id-2"]
     with pytest.raises(quality.ContractViolation):
         ingest.csv_file_append(spark, data_dir, folder="f", file_name="good_a.csv")
+
+
+def test_values_that_overflow_their_column_invalidate_the_file(spark, locations):
+    big = "id-1,L1,2024-01-01T01:00,1234567.5,0.5,81.0,1012.0,3.2,3.0,Clear"
+    huge_code = "id-2,L1,2024-01-01T02:00,1.5,0.5,81.0,1012.0,3.2,99999999999.0,Clear"
+    rows = lines_of("k", "big.csv", [HEADER, line(0), big]) + lines_of("k", "code.csv", [HEADER, huge_code])
+    rows += lines_of("k", "fine.csv", [HEADER, line(3, code="-0.0"), line(4, code="95")])
+    df = spark.createDataFrame(rows, schemas.STAGED_CSV_LINE)
+    report = {r.file_name: r.reason for r in staged_csv.file_report(df, locations).collect()}
+    assert report == {"big.csv": "bad_measure", "code.csv": "bad_weather_code", "fine.csv": None}
+    result = ingest.reload_staged(df, locations, fresh_dir(), at=T0)
+    assert sorted(r.weather_code for r in read_fact_table(spark, result.facts_path).collect()) == [0, 95]
