@@ -378,3 +378,36 @@ def test_month_city_transpose_matches_city_month_means(spark, small_dir):
         for city in cities:
             expected = means.get((city, row.month))
             assert (d[city] is None and expected is None) or d[city] == pytest.approx(expected, rel=1e-12)
+
+
+def test_approx_overview_is_close_to_exact(spark):
+    from stratus.sources import tables
+    rows = [(f"c{i % 700}", f"l{i % 1500}", ts("2024-01-01 00:00") + dt.timedelta(hours=i % 5000)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "city string, location_id string, observed_at timestamp")
+    approx = profile.approx_dataset_overview(df).first()
+    assert abs(approx.approx_distinct_cities - 700) <= 0.05 * 700
+    assert abs(approx.approx_distinct_locations - 1500) <= 0.05 * 1500
+    assert approx.row_count == 20000 and approx.first_observed_at == dt.datetime(2024, 1, 1)
+    assert tables.table_path("/x/", "weather_location") == "/x/weather_location.parquet"
+
+
+def test_conform_types_by_name_and_defaults_load_time(spark):
+    df = spark.createDataFrame(
+        [("L1", "2024-01-01 00:00:00", "3", None, "extra")],
+        "location_id string, observed_at string, weather_code string, created_at timestamp, junk string",
+    )
+    row = quality.conform(df, schemas.OBSERVATION, F.lit(ts("2026-01-02 00:00"))).first()
+    assert row.asDict() == {
+        "id": None,
+        "location_id": "L1",
+        "observed_at": dt.datetime(2024, 1, 1),
+        "temperature": None,
+        "feels_like": None,
+        "humidity": None,
+        "pressure": None,
+        "wind_speed": None,
+        "weather_description": None,
+        "weather_code": 3,
+        "raw_json": None,
+        "created_at": dt.datetime(2026, 1, 2),
+    }
