@@ -1,7 +1,7 @@
 """The tables behind the charts: histogram, kernel density, interval curve and series.
 
 Global bounds are scalar subqueries that Catalyst merges into one aggregate
-and runs once, so no cross join or driver round trip is needed. The density
+and runs once, so no cross join or round trip to the Spark driver is needed. The density
 first reduces each city to its distinct values with weights; temperatures hold
 one decimal place, so that set stays small however many rows a city has.
 """

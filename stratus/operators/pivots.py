@@ -146,7 +146,7 @@ def city_year_lookup(daily: DataFrame, city: str, year: int) -> DataFrame:
     """One city's four seasonal mean temperatures for one year, one row per season label.
 
     The query fails when the city has no row in the season-year table. It is a
-    single global aggregate over the city's days, so no join or driver round
+    single global aggregate over the city's days, so no join or Spark-driver round
     trip is needed to detect that.
     """
     labels, _ = season_year_labels((int(year),))

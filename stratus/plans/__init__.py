@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, data_dir)`` plus keyword parameters with the
 documented defaults, pins the session to UTC and returns a lazy DataFrame;
-nothing is collected to the driver. Reference SQL for a job, where one can
+nothing is collected to the Spark driver. Reference SQL for a job, where one can
 state its result, sits beside it as ``<job>.sql`` and is read with
 :func:`reference_sql`.
 """
