@@ -2,7 +2,7 @@
 
 The SQL states each result independently of Spark (exact rounding through
 integer arithmetic, UTC calendar fields, explicit NULL handling), over the
-small table set and the copy with NULLs, repeated rows and repeated keys.
+two smallest table sets and the copy with NULLs, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql(spark, name, folder):
     data_dir = f"{data_root()}/{folder}"
