@@ -213,6 +213,20 @@ def plan_refetch(stored_locations: DataFrame, responses: DataFrame, years: tuple
     )
 
 
+def refetch_missing(
+    stored_locations: DataFrame, responses: DataFrame, transport: api.Transport, target: str, **options
+) -> DataFrame:
+    """Fetch again only the location-years without a usable saved answer, appending the answers to ``target``.
+
+    The request plan is narrowed to the pairs :func:`plan_refetch` lists, so a
+    rerun after a partial failure asks the service only for what is missing.
+    Returns every answer saved at ``target``.
+    """
+    missing = plan_refetch(stored_locations, responses).select("location_id", "start_date")
+    plan = api.request_plan(stored_locations).join(missing, ["location_id", "start_date"], "left_semi")
+    return api.fetch_and_save(plan, transport, target, **options)
+
+
 # --- jobs over a folder of tables ------------------------------------------
 
 

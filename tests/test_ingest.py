@@ -418,3 +418,19 @@ def test_values_that_overflow_their_column_invalidate_the_file(spark, locations)
     assert report == {"big.csv": "bad_measure", "code.csv": "bad_weather_code", "fine.csv": None}
     result = ingest.reload_staged(df, locations, fresh_dir(), at=T0)
     assert sorted(r.weather_code for r in read_fact_table(spark, result.facts_path).collect()) == [0, 95]
+
+
+def test_refetch_asks_only_for_missing_years(spark, locations):
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    answers = spark.createDataFrame(
+        [response(1, text=body()), response(2, loc="L2", status=None), response(3, loc="L2", status=500, text="{}")],
+        schemas.API_RESPONSE,
+    )
+    target = f"{fresh_dir()}/answers"
+    saved = ingest.refetch_missing(locations, answers, FakeService(timeouts=0), target, partitions=2, sleep=lambda s: None)
+    asked = sorted((r.location_id, r.start_date.year) for r in saved.collect())
+    assert asked == [("L1", 2023), ("L1", 2025), ("L2", 2023), ("L2", 2024), ("L2", 2025)]
