@@ -4,8 +4,8 @@ The location table is a dimension that grows with the number of places, so no
 join here forces a broadcast of it: Catalyst broadcasts it when its size
 estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a
 sort-merge join, which adaptive execution may still turn into a broadcast or
-split for a hot location. The city-to-region lookup has a fixed, small size
-and is broadcast explicitly.
+split for a hot location. The city-to-region lookup is treated the same way;
+being small, it is always broadcast in practice.
 """
 
 from __future__ import annotations
@@ -126,12 +126,14 @@ def merge_with_suffixes(locations: DataFrame, observations: DataFrame, carry: Se
 def with_region(df: DataFrame, city_region: DataFrame, city_col: str = "city") -> DataFrame:
     """Attach ``region`` by exact city text; the query fails on a city without one.
 
-    The lookup is small and fixed, so it is broadcast and the fact side never
-    shuffles. A row whose city has no region raises an error naming that city
-    when the query runs.
+    The lookup has one row per city name, far under the broadcast threshold, so
+    Catalyst's size estimate broadcasts it and the fact side never shuffles; no
+    hint forces that, so an unexpectedly large lookup falls back to a shuffle
+    join instead of exhausting executor memory. A row whose city has no region
+    raises an error naming that city when the query runs.
     """
     lookup = city_region.select(F.col("city").alias("_region_city"), F.col("region").alias("_region"))
-    joined = df.join(F.broadcast(lookup), F.col(city_col) == F.col("_region_city"), "left")
+    joined = df.join(lookup, F.col(city_col) == F.col("_region_city"), "left")
     region = F.when(
         F.col("_region_city").isNull(),
         F.raise_error(F.concat(F.lit("city has no region: "), F.coalesce(F.col(city_col), F.lit("NULL")))),
