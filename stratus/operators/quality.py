@@ -68,20 +68,32 @@ def key_text(df: DataFrame, cols: Sequence[str]) -> Column:
     return F.concat_ws("|", *parts)
 
 
-def repeated_keys(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    """Key values held by two or more rows; keys with a NULL part are ignored."""
-    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    return (
-        df.where(complete)
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") > 1)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit(",".join(cols)).alias("key_name"),
-            key_text(df, cols).alias("key_value"),
-            "row_count",
-        )
+def repeated_keys(df: DataFrame, table: str, key_list: Sequence[Sequence[str]]) -> DataFrame:
+    """Values of each key in ``key_list`` held by two or more rows; keys with a NULL part are ignored.
+
+    All keys of a table are counted in one grouping-sets aggregate, so the
+    table is scanned and shuffled once however many keys it has;
+    ``grouping_id()`` tells the keys apart.
+    """
+    cols: list[str] = []
+    for key in key_list:
+        cols.extend(c for c in key if c not in cols)
+    counted = df.groupingSets([list(k) for k in key_list], *cols).agg(
+        F.count(F.lit(1)).alias("row_count"), F.grouping_id().alias("_set")
+    )
+    key_name = key_value = wanted = None
+    for key in key_list:
+        set_id = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in key)
+        here = F.col("_set") == set_id
+        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key], here)
+        wanted = complete if wanted is None else wanted | complete
+        key_name = (F.when if key_name is None else key_name.when)(here, F.lit(",".join(key)))
+        key_value = (F.when if key_value is None else key_value.when)(here, key_text(df, key))
+    return counted.where(wanted & (F.col("row_count") > 1)).select(
+        F.lit(table).alias("table_name"),
+        key_name.alias("key_name"),
+        key_value.alias("key_value"),
+        "row_count",
     )
 
 
@@ -89,7 +101,7 @@ def unique_violations(
     tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[Sequence[str]]] = UNIQUE_KEYS
 ) -> DataFrame:
     """Every repeated primary or natural key value of every table."""
-    return _union([repeated_keys(tables[t], t, cols) for t, key_list in keys.items() for cols in key_list])
+    return _union([repeated_keys(tables[t], t, key_list) for t, key_list in keys.items()])
 
 
 def orphan_rows(facts: Mapping[str, DataFrame], locations: DataFrame) -> DataFrame:
