@@ -61,3 +61,22 @@ def latest_per_hour(observations: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*cols), ordering).alias("_row"))
         .select("_row.*")
     )
+
+
+def latest_per_day(forecasts: DataFrame) -> DataFrame:
+    """One forecast per location and forecast date: the latest load, ties to the smallest id.
+
+    The forecast table is declared unique on ``(location_id, forecast_date)``;
+    this restores that key after repeated loads. Values are kept as loaded.
+    A row with a NULL key part repeats nothing (as under a UNIQUE constraint),
+    so it is grouped by its own ``id`` and kept. Like ``latest_per_hour`` this
+    is a ``min_by`` aggregate, combined map-side before the shuffle.
+    """
+    cols = forecasts.columns
+    null_key = F.col("location_id").isNull() | F.col("forecast_date").isNull()
+    ordering = F.struct((-F.unix_micros("created_at")).alias("_newest"), F.col("id").alias("_id"))
+    return (
+        forecasts.groupBy("location_id", "forecast_date", F.when(null_key, F.col("id")).alias("_own"))
+        .agg(F.min_by(F.struct(*cols), ordering).alias("_row"))
+        .select("_row.*")
+    )

@@ -358,6 +358,12 @@ def observation_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.latest_per_hour(tables.observations(spark, data_dir))
 
 
+def forecast_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One forecast per location and forecast date, keeping the latest load."""
+    use_utc(spark)
+    return coverage.latest_per_day(tables.forecasts(spark, data_dir))
+
+
 def _contract_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     use_utc(spark)
     return {

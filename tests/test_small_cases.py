@@ -411,3 +411,29 @@ def test_conform_types_by_name_and_defaults_load_time(spark):
         "raw_json": None,
         "created_at": dt.datetime(2026, 1, 2),
     }
+
+
+def test_latest_forecast_per_day(spark):
+    from stratus.operators import coverage
+
+    day = dt.date(2026, 1, 2)
+    rows = [
+        # repeated key: the later load wins
+        ("f1", "L1", day, dec(1.0), dec(5.0), dec(10), "Clear", 0, None, ts("2026-01-05T09:00:00")),
+        ("f2", "L1", day, dec(6.0), dec(2.0), dec(20), None, 3, "{}", ts("2026-01-17T06:00:00")),
+        # equal load times: the smallest id wins
+        ("f4", "L2", day, dec(0.0), dec(1.0), None, "Fog", 45, None, ts("2026-01-05T09:00:00")),
+        ("f3", "L2", day, dec(0.5), dec(1.5), None, "Fog", 45, None, ts("2026-01-05T09:00:00")),
+        # a NULL key part repeats nothing: both rows stay
+        ("f5", None, day, None, None, None, None, None, None, ts("2026-01-05T09:00:00")),
+        ("f6", None, day, None, None, None, None, None, None, ts("2026-01-06T09:00:00")),
+        # a lone row is kept as it is
+        ("f7", "L1", dt.date(2026, 1, 3), dec(2.0), dec(3.0), dec(0), "Clear", 0, None, ts("2026-01-05T09:00:00")),
+    ]
+    df = spark.createDataFrame(rows, schemas.FORECAST)
+    got = coverage.latest_per_day(df)
+    assert got.columns == df.columns
+    out = {r.id: r for r in got.collect()}
+    assert sorted(out) == ["f2", "f3", "f5", "f6", "f7"]
+    # values are kept as loaded, an inverted min and max included
+    assert (out["f2"].temp_min, out["f2"].temp_max) == (dec(6.0), dec(2.0))
