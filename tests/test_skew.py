@@ -112,3 +112,30 @@ def test_dedupe_and_coverage_under_skew(skewed):
         hours, total = per_year.get((loc, year), [set(), 0])
         assert r.present_hours == len(hours) and r.extra_rows == total - len(hours)
         assert r.missing_hours == (8784 if year == 2024 else 8760) - len(hours)
+
+
+def test_forecast_dedupe_under_skew(spark):
+    # Made-up forecasts: one location holds a third of the rows, a fifth of the
+    # rows are reloads of an earlier forecast with a later or equal load time,
+    # and some reloads carry min and max inverted.
+    rng = random.Random(11)
+    start = dt.date(2026, 1, 1)
+    rows = []
+    for i in range(6000):
+        loc = "L0" if i % 3 == 0 else f"L{rng.randrange(1, 13)}"
+        day = start + dt.timedelta(days=rng.randrange(0, 90))
+        low = Decimal(rng.randrange(-200, 100)) / 10
+        high = low + Decimal(rng.randrange(0, 150)) / 10
+        loaded = BASE + dt.timedelta(days=rng.randrange(0, 3))
+        rows.append((f"f{i:05d}", loc, day, low, high, None, None, 0, None, loaded))
+        if i % 5 == 0:
+            later = loaded + dt.timedelta(hours=rng.randrange(0, 2))
+            rows.append((f"g{i:05d}", loc, day, high, low, None, None, 0, None, later))
+    latest = {}
+    for r in rows:
+        key = (r[1], r[2])
+        if key not in latest or r[9] > latest[key][9] or (r[9] == latest[key][9] and r[0] < latest[key][0]):
+            latest[key] = r
+    df = spark.createDataFrame(rows, schemas.FORECAST)
+    got = {(r.location_id, r.forecast_date): (r.id, r.temp_min, r.temp_max) for r in coverage.latest_per_day(df).collect()}
+    assert got == {k: (v[0], v[3], v[4]) for k, v in latest.items()}
