@@ -7,7 +7,9 @@ Every job takes ``(spark, data_dir)``, reads whole tables from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from . import decontamination, line_dedup, mixing, quality
 from . import near_duplicates as near
 
 
@@ -18,3 +20,35 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its near-duplicate group and whether it stays."""
     return near.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words belong to benchmark passages, and to which items."""
+    found = decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort("items"), ",")
+    n_hit = F.size("hit_words").cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, distances from its language, and verdict."""
+    found = quality.judged(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "quality.*")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighing 1, 2, 3 in turn, takes from every document."""
+    docs = _table(spark, data_dir, "documents")
+    return mixing.queued(docs, mixing.repeating_weights(docs))
+
+
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that repeat blocks of lines of earlier ones, and the numbers of these lines."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))

@@ -6,7 +6,7 @@ The signature is cut into 10 chunks of 6. By the pigeonhole principle two
 signatures that differ in at most 19 places have a chunk with at most one
 difference, so each chunk is indexed six times, each time without one of its
 places: equal index keys then find every such pair, whatever its chunk errors.
-A pair of similarity 0.85 shares no key with probability 3e-7.
+A pair of similarity 0.85 shares no key with probability 3e-7, one of 0.8 with 2e-5.
 
 Documents that share a key are not all paired. First each one is compared with
 the smallest document of its key; only documents of a key that are still in
@@ -29,8 +29,10 @@ from .storage import stored
 from .textscan import Hasher, constants, mixed, ragged, slices, texts
 
 CHUNKS, PLACES = 10, 6
-#: Pairs whose signatures differ in more places are not compared; one of similarity 0.85 does so with probability 1e-7.
-MOST_DIFFERENCES = 25
+#: Pairs whose signatures differ in more places are not compared; one of similarity 0.8 does so with probability 1e-6.
+MOST_DIFFERENCES = 28
+#: Documents of one key that are compared with as many others in one step.
+BLOCK_ROWS = 1000
 SHINGLE_WORDS = 5
 
 
@@ -121,11 +123,44 @@ def _index_keys(signature: Column) -> Column:
     return F.array(*keys)
 
 
-def _close(one: str, other: str) -> Column:
-    """Whether two signatures are within the Hamming distance of similar sets."""
-    places = range(CHUNKS * PLACES)
-    differences = sum((F.col(one)[k] != F.col(other)[k]).cast("int") for k in places)
-    return differences <= MOST_DIFFERENCES
+def _members(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, component and signature of all listed members, and where each row's part starts."""
+    flat = column.flatten()
+    signature = flat.field("signature").flatten().to_numpy().reshape(-1, CHUNKS * PLACES)
+    first = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
+    return flat.field("doc").to_numpy(), flat.field("part").to_numpy(), signature, first
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a row's two blocks that are in different components and within the signature distance."""
+    for batch in batches:
+        docs, parts, signs, first = _members(batch.column(0))
+        docs2, parts2, signs2, first2 = _members(batch.column(1))
+        found = [np.zeros((0, 2), np.int64)]
+        for row in range(len(batch)):
+            there = slice(first2[row], first2[row + 1])
+            rows = max(1, 50_000 // (there.stop - there.start))
+            for low in range(first[row], first[row + 1], rows):
+                here = slice(low, min(low + rows, first[row + 1]))
+                near = (signs[here, None] != signs2[None, there]).sum(2, dtype=np.uint8) <= MOST_DIFFERENCES
+                one, other = np.nonzero(near & (parts[here, None] != parts2[None, there]))
+                found.append(np.stack([docs[here][one], docs2[there][other]], axis=1))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def _between_components(members: DataFrame) -> DataFrame:
+    """Close pairs of different components that share a key, compared in blocks of bounded size."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / BLOCK_ROWS))
+    blocks = (
+        members.join(sizes, "key")
+        .groupBy("key", block.alias("block"))
+        .agg(F.collect_list(F.struct("doc", "part", "signature")).alias("members"))
+    )
+    others = blocks.toDF("key", "other_block", "other_members")
+    pairs = blocks.join(others, "key").where("block <= other_block").select("members", "other_members")
+    return pairs.mapInArrow(_close_pairs, "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -170,10 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     split = member.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     signed = classes.select(F.col("first").alias("doc"), "signature")
     member = stored(member.join(split.select("key"), "key").join(signed, "doc"), "split-keys")
-    other = member.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc", "part", "signature")])
-    apart = F.col("part") < F.col("other_part")
-    rest = member.join(other, (member["key"] == other["key"]) & apart & _close("signature", "other_signature"))
-    rest = rest.select(F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")).distinct()
+    rest = _between_components(member)
     links = near.unionByName(_confirmed(rest.join(near, ["a", "b"], "left_anti"), docs, percent))
 
     parts = components(links, "a", "b").withColumnRenamed("vertex", "first")
