@@ -131,43 +131,104 @@ def _members(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return flat.field("doc").to_numpy(), flat.field("part").to_numpy(), signature, first
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a row's two blocks that are in different components and within the signature distance."""
+def _first_index(differs: np.ndarray) -> np.ndarray:
+    """The first index in which pairs with these differing places meet."""
+    errors = differs.reshape(-1, CHUNKS, PLACES)
+    chunk = (errors.sum(2) <= 1).argmax(1)
+    return chunk * PLACES + errors[np.arange(len(chunk)), chunk].argmax(1)
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of a key that are close to one of another component, each pair seen in its first index only."""
     for batch in batches:
-        docs, parts, signs, first = _members(batch.column(0))
-        docs2, parts2, signs2, first2 = _members(batch.column(1))
-        found = [np.zeros((0, 2), np.int64)]
+        keys, indexes = (batch.column(k).to_pylist() for k in (0, 1))
+        docs, parts, signs, first = _members(batch.column(2))
+        docs2, parts2, signs2, first2 = _members(batch.column(3))
+        out_keys, out_docs = [], []
         for row in range(len(batch)):
             there = slice(first2[row], first2[row + 1])
             rows = max(1, 50_000 // (there.stop - there.start))
+            found = [np.zeros(0, np.int64)]
             for low in range(first[row], first[row + 1], rows):
                 here = slice(low, min(low + rows, first[row + 1]))
-                near = (signs[here, None] != signs2[None, there]).sum(2, dtype=np.uint8) <= MOST_DIFFERENCES
+                differs = signs[here, None] != signs2[None, there]
+                near = differs.sum(2, dtype=np.uint8) <= MOST_DIFFERENCES
                 one, other = np.nonzero(near & (parts[here, None] != parts2[None, there]))
-                found.append(np.stack([docs[here][one], docs2[there][other]], axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-
-def _between_components(members: DataFrame) -> DataFrame:
-    """Close pairs of different components that share a key, compared in blocks of bounded size."""
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
-    block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / BLOCK_ROWS))
-    blocks = (
-        members.join(sizes, "key")
-        .groupBy("key", block.alias("block"))
-        .agg(F.collect_list(F.struct("doc", "part", "signature")).alias("members"))
-    )
-    others = blocks.toDF("key", "other_block", "other_members")
-    pairs = blocks.join(others, "key").where("block <= other_block").select("members", "other_members")
-    return pairs.mapInArrow(_close_pairs, "a long, b long").distinct()
+                new = _first_index(differs[one, other]) == indexes[row]
+                found += [docs[here][one[new]], docs2[there][other[new]]]
+            found = np.unique(np.concatenate(found))
+            out_keys += [keys[row]] * len(found)
+            out_docs.append(found)
+        docs = np.concatenate([np.zeros(0, np.int64), *out_docs])
+        yield pa.RecordBatch.from_arrays([pa.array(out_keys, pa.int64()), pa.array(docs)], ["key", "doc"])
+
+
+def _linked(percent: int, group: pa.Table) -> pa.Table:
+    """Links between components of a group, by its full shingle sets; at most one fewer than documents."""
+    group = group.combine_chunks()
+    docs, parts = group["doc"].to_numpy(), group["part"].to_pylist()
+    sets = group["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    values, owner = sets.flatten().to_numpy(), np.repeat(np.arange(len(docs)), sizes)
+    order = np.argsort(values, kind="stable")
+    starts = np.searchsorted(values[order], values, side="left")
+    ends = np.searchsorted(values[order], values, side="right")
+    owners, first = owner[order], np.concatenate([[0], np.cumsum(sizes)])
+    root = {part: part for part in parts}
+
+    def find(part: int) -> int:
+        while root[part] != part:
+            root[part] = part = root[root[part]]
+        return part
+
+    links = []
+    for n in range(len(docs)):
+        span = slice(first[n], first[n + 1])
+        shared = [owners[a:b] for a, b in zip(starts[span], ends[span])]
+        common = np.bincount(np.concatenate(shared), minlength=len(docs))
+        for m in np.flatnonzero(100 * common >= percent * (sizes + sizes[n] - common)):
+            one, other = find(parts[n]), find(parts[m])
+            if one != other:
+                root[one] = other
+                links.append((docs[n], docs[m]))
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _between_components(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one key but different components, compared in blocks of bounded size."""
+
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+        return rows.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+
+    listed = F.collect_list(F.struct("doc", "part", "signature")).alias("members")
+    blocks = with_blocks(members).groupBy("key", "index", "block").agg(listed)
+    others = blocks.select("key", F.col("block").alias("other_block"), F.col("members").alias("others"))
+    pairs = blocks.join(others, "key").where("block <= other_block").select("key", "index", "members", "others")
+    close = stored(pairs.mapInArrow(_close, "key long, doc long").distinct(), "close")
+
+    sets = _sets(docs, close.select(F.col("doc").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "doc")
+    rows = with_blocks(close.join(members.select("key", "doc", "part"), ["key", "doc"]))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(sets, "doc")
+    group = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+
+    def linked(members: pa.Table) -> pa.Table:
+        return _linked(percent, members)
+
+    return rows.groupBy("key", *group).applyInArrow(linked, "a long, b long")
+
+
+def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``ids``."""
+    needed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
+    return needed.mapInArrow(_scan_sets, "doc_id long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach ``percent`` of similarity."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
-    sets = needed.mapInArrow(_scan_sets, "doc_id long, shingles array<long>")
+    sets = _sets(docs, ids)
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     return (
         pairs.join(sets.toDF("b", "set_b"), "b")
@@ -192,7 +253,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = sets.agg(F.min("doc_id").alias("first"), F.min_by("signature", "doc_id").alias("signature"))
     classes = stored(classes, "classes")
 
-    keys = classes.select(F.col("first").alias("doc"), F.explode(_index_keys(F.col("signature"))).alias("key"))
+    keys = classes.select(F.col("first").alias("doc"), F.posexplode(_index_keys(F.col("signature"))).alias("index", "key"))
     hubs = keys.groupBy("key").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = stored(keys.join(hubs, "key"), "shared-keys")
     near = _confirmed(shared.select("a", F.col("doc").alias("b")).where("a < b").distinct(), docs, percent)
@@ -200,13 +261,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     parts = components(near, "a", "b")
     member = shared.join(parts.withColumnRenamed("vertex", "doc"), "doc", "left").select(
-        "key", "doc", F.coalesce("component", "doc").alias("part")
+        "key", "index", "doc", F.coalesce("component", "doc").alias("part")
     )
     split = member.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     signed = classes.select(F.col("first").alias("doc"), "signature")
     member = stored(member.join(split.select("key"), "key").join(signed, "doc"), "split-keys")
-    rest = _between_components(member)
-    links = near.unionByName(_confirmed(rest.join(near, ["a", "b"], "left_anti"), docs, percent))
+    links = near.unionByName(_between_components(member, docs, percent))
 
     parts = components(links, "a", "b").withColumnRenamed("vertex", "first")
     owners = classes.join(parts, "first", "left").select(
