@@ -33,6 +33,8 @@ CHUNKS, PLACES = 10, 6
 MOST_DIFFERENCES = 28
 #: Documents of one key that are compared with as many others in one step.
 BLOCK_ROWS = 1000
+#: Document ids that are broadcast at most (16 MB).
+MOST_BROADCAST = 2_000_000
 SHINGLE_WORDS = 5
 
 
@@ -220,7 +222,10 @@ def _between_components(members: DataFrame, docs: DataFrame, percent: int) -> Da
 
 
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(doc_id, shingles) of the documents in ``ids``."""
+    """(doc_id, shingles) of the documents in ``ids``; texts are only shuffled if there are too many ids to broadcast."""
+    ids = stored(ids, "needed")
+    if ids.count() <= MOST_BROADCAST:
+        ids = F.broadcast(ids)
     needed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
     return needed.mapInArrow(_scan_sets, "doc_id long, shingles array<long>")
 
