@@ -230,8 +230,10 @@ def _extract(model: BiLstm, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def sample_texts(pages: DataFrame, most: int = TRAINING_PAGES) -> list[str]:
-    """Block texts of at most ``most`` pages."""
-    rows = pages.select("html").where("html is not null").orderBy(F.xxhash64("html")).limit(most).collect()
+    """Block texts of at most ``most`` pages; only these pages' html reaches the Spark driver."""
+    keys = pages.select("html", F.xxhash64("html").alias("key")).where("html is not null")
+    last = keys.select("key").orderBy("key").limit(most).agg(F.max("key")).first()[0]
+    rows = keys.where(F.col("key") <= last).select("html").limit(most).collect() if last is not None else []
     return [text for row in rows for _, text in blocks(row.html)]
 
 

@@ -131,8 +131,9 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         place = batch.schema.get_field_index("text")
         marked = batch.schema.get_field_index("_lines")
-        new = []
+        new, keep = [], []
         for text, lines in zip(batch.column(place).to_pylist(), batch.column(marked).to_pylist()):
+            left = True
             if lines:
                 gone, n, kept = set(lines), -1, []
                 for line in text.split("\n"):
@@ -140,10 +141,11 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     n += filled
                     if not (filled and n in gone):
                         kept.append(line)
-                text = "\n".join(kept)
+                text, left = "\n".join(kept), n + 1 > len(gone)
             new.append(text)
+            keep.append(left)
         text = pa.array(new, batch.schema.field(place).type)
-        yield batch.set_column(place, batch.schema.field(place), text).remove_column(marked)
+        yield batch.set_column(place, batch.schema.field(place), text).remove_column(marked).filter(pa.array(keep, pa.bool_()))
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -155,5 +157,4 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     """
     found = repeated_lines(docs, least_words).select(F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines"))
     marked = docs.join(found, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
-    cut = marked.mapInArrow(_delete, docs.schema)
-    return cut.where(F.col("text").isNull() | (F.col("text") == "") | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
+    return marked.mapInArrow(_delete, docs.schema)

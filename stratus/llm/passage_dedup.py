@@ -158,18 +158,33 @@ def _equal_run(new: list[int], old: list[int], i: int, j: int, step: int) -> int
     return n
 
 
+def _outwards(new: list[int], old: list[int], i: int, j: int, step: int) -> tuple[int, int]:
+    """Words to add from (i, j) on, and how many are equal; single changed words are crossed if three equal ones follow."""
+    added = equal = run = _equal_run(new, old, i, j, step)
+    while run:
+        i, j = i + (run + 1) * step, j + (run + 1) * step
+        run = _equal_run(new, old, i, j, step)
+        if run < 3:
+            break
+        added, equal = added + 1 + run, equal + run
+    return added, equal
+
+
 def aligned(new: list[int], old: list[int], places: list[int], olds: list[int]) -> tuple[int, int, int]:
     """(start, end, equal words) of the passage in ``new`` around the chain of seeds at ``places`` and ``olds``."""
-    start = places[0] - _equal_run(new, old, places[0] - 1, olds[0] - 1, -1)
-    end, equal, shift = places[0], places[0] - start, olds[0] - places[0]
+    before, equal = _outwards(new, old, places[0] - 1, olds[0] - 1, -1)
+    start = end = places[0]
     for i, j in zip(places, olds):
         if i > end:
-            back = min(_equal_run(new, old, i - 1, j - 1, -1), i - end)
-            equal += back
+            equal += min(_equal_run(new, old, i - 1, j - 1, -1), i - end)
         if i + SEED_WORDS > end:
-            run = _equal_run(new, old, max(i, end), max(i, end) + j - i, 1)
-            equal += run
-            end, shift = max(i, end) + run, j - i
+            at = max(i, end)
+            run = _equal_run(new, old, at, at + j - i, 1)
+            end, equal, shift = at + run, equal + run, j - i
+    after, further = _outwards(new, old, end + 1, end + 1 + shift, 1)
+    if further >= 3:
+        end, equal = end + 1 + after, equal + further
+    start -= before
     return start, end, equal
 
 

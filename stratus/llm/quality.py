@@ -127,7 +127,7 @@ def _distance(one: Column, other: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of two histograms that each sum to 1."""
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
     terms = F.zip_with(one, other, lambda p, q: part(p, q) + part(q, p))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
+    return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)) / 2)
 
 
 def references(docs: DataFrame, least_chars: int) -> DataFrame:
