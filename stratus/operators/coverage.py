@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import calendar
@@ -49,18 +50,16 @@ def hourly_coverage(locations: DataFrame, observations: DataFrame, years: Sequen
 def latest_per_hour(observations: DataFrame) -> DataFrame:
     """One row per location-hour: the latest load, ties to the smallest id.
 
-    ``min_by`` over an ordering key is an ordinary aggregate with map-side
-    combining, so repeated hours collapse before the shuffle and no group is
-    ever sorted whole.
+    Few rows repeat, so combining before the shuffle would save nothing: rows are
+    shuffled once, by location and hour, and sorted once.
     """
-    cols = observations.columns
-    ordering = F.struct((-F.unix_micros("created_at")).alias("_newest"), F.col("id").alias("_id"))
-    return (
-        observations.where(F.col("observed_at").isNotNull())
-        .groupBy("location_id", "observed_at")
-        .agg(F.min_by(F.struct(*cols), ordering).alias("_row"))
-        .select("_row.*")
-    )
+    return _first_of(observations.where(F.col("observed_at").isNotNull()), "location_id", "observed_at")
+
+
+def _first_of(rows: DataFrame, *key: str | Column) -> DataFrame:
+    """The row of each key that was loaded last, ties to the smallest id."""
+    order = Window.partitionBy(*key).orderBy(F.desc("created_at"), "id")
+    return rows.withColumn("_before", F.lag(F.lit(True)).over(order)).where("_before IS NULL").drop("_before")
 
 
 def latest_per_day(forecasts: DataFrame) -> DataFrame:
@@ -69,14 +68,34 @@ def latest_per_day(forecasts: DataFrame) -> DataFrame:
     The forecast table is declared unique on ``(location_id, forecast_date)``;
     this restores that key after repeated loads. Values are kept as loaded.
     A row with a NULL key part repeats nothing (as under a UNIQUE constraint),
-    so it is grouped by its own ``id`` and kept. Like ``latest_per_hour`` this
-    is a ``min_by`` aggregate, combined map-side before the shuffle.
+    so it is grouped by its own ``id`` and kept.
     """
-    cols = forecasts.columns
     null_key = F.col("location_id").isNull() | F.col("forecast_date").isNull()
-    ordering = F.struct((-F.unix_micros("created_at")).alias("_newest"), F.col("id").alias("_id"))
-    return (
-        forecasts.groupBy("location_id", "forecast_date", F.when(null_key, F.col("id")).alias("_own"))
-        .agg(F.min_by(F.struct(*cols), ordering).alias("_row"))
-        .select("_row.*")
+    return _first_of(forecasts, "location_id", "forecast_date", F.when(null_key, F.col("id")))
+
+
+def forecast_coverage(locations: DataFrame, forecasts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Forecast days expected, present, missing and repeated per location from ``first`` to ``last``.
+
+    A day counts once however many rows it has, and also if its measures are
+    NULL. Rows are combined per day before they meet the locations.
+    """
+    expected = F.lit((last - first).days + 1).cast("bigint")
+    days = (
+        forecasts.where(F.col("forecast_date").between(F.lit(first), F.lit(last)))
+        .groupBy("location_id", "forecast_date")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("location_id")
+        .agg(F.count(F.lit(1)).alias("_days"), F.count_if(F.col("_rows") > 1).alias("_repeated"))
+    )
+    places = locations.select(F.col("id").alias("location_id"), "city", "state")
+    present = F.coalesce("_days", F.lit(0)).cast("bigint")
+    return places.join(days, "location_id", "left").select(
+        "location_id",
+        "city",
+        "state",
+        expected.alias("expected_days"),
+        present.alias("present_days"),
+        (expected - present).alias("missing_days"),
+        F.coalesce("_repeated", F.lit(0)).cast("bigint").alias("repeated_days"),
     )

@@ -134,11 +134,10 @@ def with_region(df: DataFrame, city_region: DataFrame, city_col: str = "city") -
     """
     lookup = city_region.select(F.col("city").alias("_region_city"), F.col("region").alias("_region"))
     joined = df.join(lookup, F.col(city_col) == F.col("_region_city"), "left")
-    region = F.when(
-        F.col("_region_city").isNull(),
-        F.raise_error(F.concat(F.lit("city has no region: "), F.coalesce(F.col(city_col), F.lit("NULL")))),
-    ).otherwise(F.col("_region"))
-    return joined.withColumn("region", region.cast("string")).drop("_region_city", "_region")
+    told = F.concat(F.lit("city has no region: "), F.coalesce(F.col(city_col), F.lit("NULL")))
+    # The check is a filter: unlike a column, it also runs if the region is not read.
+    found = F.when(F.col("_region_city").isNull(), F.raise_error(told).cast("boolean")).otherwise(F.lit(True))
+    return joined.where(found).withColumn("region", F.col("_region")).drop("_region_city", "_region")
 
 
 def region_enrich(full: DataFrame, city_region: DataFrame) -> DataFrame:

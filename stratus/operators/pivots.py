@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import calendar, stats, units
@@ -53,8 +53,12 @@ def season_pivot(full: DataFrame, index: str = "city") -> DataFrame:
 
 def region_season_pivot(full: DataFrame, city_region: DataFrame) -> DataFrame:
     """Mean Fahrenheit temperature per region and meteorological season."""
-    rows = with_region(_hourly_fahrenheit(full).select("city", "observed_at", "temperature"), city_region)
-    return season_pivot(rows, "region")
+    hours = full.where(F.col("observed_at").isNotNull()).select("city", "observed_at", "temperature")
+    # Hours without a temperature stay until the cities are checked; means skip them.
+    rows = with_region(hours, city_region).withColumn("temperature_f", units.fahrenheit("temperature"))
+    season = calendar.meteorological_season("observed_at")
+    pivot = mean_pivot(rows, "region", season, "temperature_f", calendar.SEASONS, calendar.SEASONS)
+    return pivot.where(F.coalesce(*calendar.SEASONS).isNotNull())
 
 
 # Seasonal changes in calendar order of the meteorological seasons.
@@ -121,7 +125,7 @@ def season_year_pivot(daily: DataFrame, years: Sequence[int] = YEARS) -> DataFra
 
 def season_slice(daily: DataFrame, season: str, years: Sequence[int] = YEARS) -> DataFrame:
     """The season-year columns of one astronomical season, chosen case-insensitively."""
-    key = (season or "").strip().lower()
+    key = (season or "").lower()
     if key not in calendar.ASTRONOMICAL_SEASONS:
         raise ValueError(f"unknown season {season!r}; expected one of {', '.join(calendar.ASTRONOMICAL_SEASONS)}")
     pivot = season_year_pivot(daily, years)
@@ -164,22 +168,3 @@ def city_year_lookup(daily: DataFrame, city: str, year: int) -> DataFrame:
         *[F.struct(F.lit(lab).alias("season_year"), F.col(f"_m{i}").cast("double").alias("avg_temperature")) for i, lab in enumerate(labels)]
     )
     return checked.where(F.col("_days") > 0).select(F.inline(cells))
-
-
-def month_city_transpose(spark: SparkSession, full: DataFrame, months: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
-    """Month-by-city table of mean Celsius temperature for the given months, for charting.
-
-    One row per requested month in calendar order, even a month without data;
-    one column per city name with a temperature in those months. The city
-    columns depend on the data, so Spark runs one small job to list them
-    (bounded by ``spark.sql.pivotMaxValues``).
-    """
-    wanted = [int(m) for m in months]
-    rows = full.where(
-        F.col("observed_at").isNotNull() & F.col("temperature").isNotNull() & F.month("observed_at").isin(*wanted)
-    )
-    wide = rows.groupBy(F.month("observed_at").alias("month_number")).pivot("city").agg(stats.mean_double("temperature"))
-    month_rows = spark.createDataFrame(
-        [(m, calendar.MONTHS[m - 1]) for m in wanted], "month_number int, month string"
-    )
-    return month_rows.join(wide, "month_number", "left").orderBy("month_number")

@@ -43,14 +43,12 @@ DRAW = "_draw"
 
 
 def with_draw(df: DataFrame, seed: int = 42) -> DataFrame:
-    """Give every row an independent uniform key from ``rand(seed)``.
+    """Give every row a key from its file, its place in the file and the seed.
 
-    Apply it to a frame read straight from files, before any shuffle: file
-    splits and the row order inside them are fixed, so the same seed over the
-    same files and settings gives every row the same key, while row order after
-    a shuffle is not fixed.
+    ``df`` must be read straight from files. Keys do not depend on how files are
+    split or in which order rows arrive, so a seed always draws the same rows.
     """
-    return df.withColumn(DRAW, F.rand(int(seed)))
+    return df.withColumn(DRAW, F.xxhash64(F.lit(int(seed)), "_metadata.file_name", "_metadata.row_index"))
 
 
 def take_drawn(df: DataFrame, n: int = 10) -> DataFrame:

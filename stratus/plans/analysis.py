@@ -8,6 +8,8 @@ temporary views under those names.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,12 +200,6 @@ def month_reindex(spark: SparkSession, data_dir: str, months: tuple[int, ...] =
     return pivots.as_double(wide.select("city", *names), exclude=("city",))
 
 
-def month_city_transpose(spark: SparkSession, data_dir: str, months: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
-    """Month-by-city table of mean Celsius temperature, one column per city name, for charting."""
-    use_utc(spark)
-    return pivots.month_city_transpose(spark, joined(spark, data_dir), months)
-
-
 def city_year_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city name, the mean of rounded daily mean temperatures for each month of 2023-2025."""
     daily = reports.avg_daily_stats(joined(spark, data_dir), as_double=False)
@@ -390,3 +386,12 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         {"weather_observation": t["weather_observation"], "daily_forecasts": t["daily_forecasts"]},
         t["weather_location"],
     )
+
+
+FORECAST_WINDOW = (dt.date(2026, 1, 1), dt.date(2026, 3, 31))
+
+
+def forecast_coverage(spark: SparkSession, data_dir: str, window: tuple[dt.date, dt.date] = FORECAST_WINDOW) -> DataFrame:
+    """Forecast days present, missing and repeated per location over the declared forecast window."""
+    use_utc(spark)
+    return coverage.forecast_coverage(tables.locations(spark, data_dir), tables.forecasts(spark, data_dir), *window)

@@ -158,7 +158,7 @@ def append_staged_file(
     spark = lines.sparkSession
     sink.prepare_writes(spark)
     shared_dir(spark)
-    report = staged_csv.file_report(lines, stored_locations).collect()
+    report = staged_csv.file_report(lines, stored_locations).limit(2).collect()
     if not report:
         raise AppendRefused("staged file not found")
     if len(report) > 1:
@@ -372,3 +372,9 @@ def partition_slug(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     loc = tables.locations(spark, data_dir)
     return loc.select(F.col("id").alias("location_id"), "city", "state", keys.city_slug("city", "state").alias("slug"))
+
+
+def staged_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines whose id or location-hour is already stored, so that an append would be refused."""
+    use_utc(spark)
+    return staged_csv.stored_conflicts(tables.staged_csv_lines(spark, data_dir), tables.observations(spark, data_dir))

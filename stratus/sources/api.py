@@ -161,8 +161,8 @@ def fetch(
 
     def fetch_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
             for r in frame.itertuples(index=False):
+                rows = []
                 start = pd.Timestamp(r.start_date).strftime("%Y-%m-%d")
                 end = pd.Timestamp(r.end_date).strftime("%Y-%m-%d")
                 for a in fetch_one(
@@ -183,10 +183,11 @@ def fetch(
                             "body": a.body,
                         }
                     )
-            out = pd.DataFrame(rows, columns=schema.fieldNames())
-            out["http_status"] = out["http_status"].astype("Int32")
-            out["attempt"] = out["attempt"].astype("int32")
-            yield out
+                # One request at a time, so a task holds the answers of one location-year.
+                out = pd.DataFrame(rows, columns=schema.fieldNames())
+                out["http_status"] = out["http_status"].astype("Int32")
+                out["attempt"] = out["attempt"].astype("int32")
+                yield out
 
     return plan.repartition(int(partitions)).mapInPandas(fetch_partition, schema)
 

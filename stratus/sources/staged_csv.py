@@ -10,7 +10,7 @@ read as 3; ``3.5`` makes the file invalid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
@@ -36,22 +36,20 @@ REASONS = (
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every ``*.csv`` file directly in ``folder``, numbered from 1 (the header).
 
-    Each file is read whole (one location-year, about a megabyte), so line
-    numbers are exact; files are spread over tasks. A folder without CSV files
+    Files are read by line and may be split over tasks; a line's number follows
+    from where its split starts and its place in it. A folder without CSV files
     gives no rows.
     """
-    files = (
-        spark.read.option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "false")
-        .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-    lines = files.select(
+    lines = spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "false").text(folder)
+    lines = lines.select(
         F.lit(folder).alias("folder"),
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("_pos", "line"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
     )
-    return lines.select("folder", "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")
+    number = F.row_number().over(Window.partitionBy("file_name").orderBy("_start", "_place"))
+    return lines.select("folder", "file_name", number.cast("bigint").alias("line_number"), "line")
 
 
 def _field(i: int) -> Column:
@@ -162,3 +160,31 @@ def typed_rows(lines: DataFrame, loaded_at: Column) -> DataFrame:
         F.lit(None).cast("string").alias("raw_json"),
         loaded_at.cast("timestamp").alias("created_at"),
     )
+
+
+def stored_conflicts(lines: DataFrame, observations: DataFrame) -> DataFrame:
+    """Data lines whose id or location-hour the fact table already has, each once.
+
+    Fields are found by the names in the file's own header, so files that would
+    be set aside for other reasons are looked at too. Absent, empty and
+    unreadable fields are NULL and match nothing.
+    """
+    headers = lines.where(F.col("line_number") == 1).select("folder", "file_name", F.split("line", ",", -1).alias("_names"))
+    data = split_lines(lines).join(headers, ["folder", "file_name"])
+
+    def named(name: str) -> Column:
+        place = F.nullif(F.array_position("_names", F.lit(name)), F.lit(0))
+        return F.nullif(F.get("_fields", (place - 1).cast("int")), F.lit(""))
+
+    at = F.try_to_timestamp(named("observed_at"), F.lit(TIME_FORMAT))
+    rows = data.select(
+        "folder", "file_name", "line_number", named("id").alias("id"), named("location_id").alias("location_id"), at.alias("observed_at")
+    )
+    ids = observations.select("id").join(rows.select("id").distinct(), "id", "left_semi").distinct()
+    hour = ["location_id", "observed_at"]
+    hours = observations.select(*hour).join(rows.select(*hour).distinct(), hour, "left_semi").distinct()
+    found = rows.join(ids.withColumn("_id", F.lit(True)), "id", "left").join(hours.withColumn("_hour", F.lit(True)), hour, "left")
+    found = found.select(
+        *rows.columns, F.coalesce("_id", F.lit(False)).alias("id_stored"), F.coalesce("_hour", F.lit(False)).alias("hour_stored")
+    )
+    return found.where("id_stored OR hour_stored")

@@ -10,6 +10,7 @@ import json
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,14 +160,14 @@ def test_ingest_refuses_empty_replacement_and_keeps_old_table(spark, locations):
 
 
 def test_publish_refuses_violations(spark, locations):
-    from stratus.sinks.tables import publish_fact_table
+    from stratus.sinks.tables import current_version, publish_fact_table
 
     row = ("x", "L1", dt.datetime(2024, 1, 1, tzinfo=UTC), None, None, None, None, None, None, None, None, T0)
     twice = spark.createDataFrame([row, row], schemas.OBSERVATION)
     target = f"{fresh_dir()}/facts"
     with pytest.raises(quality.ContractViolation, match="key repeated"):
         publish_fact_table(twice, locations, target)
-    assert not os.path.exists(target)
+    assert current_version(spark, target) is None
     orphan = spark.createDataFrame([("y", "L9") + row[2:]], schemas.OBSERVATION)
     with pytest.raises(quality.ContractViolation, match="unknown location"):
         publish_fact_table(orphan, locations, target)
@@ -434,3 +435,50 @@ def test_refetch_asks_only_for_missing_years(spark, locations):
     saved = ingest.refetch_missing(locations, answers, FakeService(timeouts=0), target, partitions=2, sleep=lambda s: None)
     asked = sorted((r.location_id, r.start_date.year) for r in saved.collect())
     assert asked == [("L1", 2023), ("L1", 2025), ("L2", 2023), ("L2", 2024), ("L2", 2025)]
+
+
+@pytest.mark.parametrize("read", [lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("location_id").collect()])
+def test_flattening_uneven_arrays_fails_however_it_is_read(spark, read):
+    body = '{"hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00"], "weather_code": [1]}}'
+    answers = spark.createDataFrame([(7, "a", 200, body)], "response_id long, location_id string, http_status int, body string")
+    with pytest.raises(Exception, match="response 7: ragged_arrays"):
+        read(payloads.hourly_flatten(answers))
+
+
+def test_failed_write_keeps_the_old_fact_table(spark, staged, locations):
+    from stratus.sinks.tables import publish_fact_table, write_fact_table
+
+    target = fresh_dir()
+    rows = staged_csv.typed_rows(staged.where(F.col("file_name") == "good_a.csv"), F.lit(T0))
+    write_fact_table(rows, target)
+    before = sorted(read_fact_table(spark, target).collect())
+    broken = rows.withColumn("id", F.when(F.col("id").isNotNull(), F.raise_error(F.lit("lost")).cast("string")))
+    for write in (write_fact_table, lambda df, path: publish_fact_table(df, locations, path)):
+        with pytest.raises(Exception, match="lost"):
+            write(broken, target)
+        assert before and sorted(read_fact_table(spark, target).collect()) == before
+
+
+def test_lines_of_a_split_file_are_numbered_in_order(spark):
+    folder = fresh_dir()
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    Path(folder, "long.csv").write_text("".join(f"line {n}\n" for n in range(1, 20_001)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    lines = staged_csv.read_folder(spark, folder)
+    found = lines.collect()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(found) == 20_000 and all(r.line == f"line {r.line_number}" for r in found)
+
+
+def test_staged_lines_that_are_stored_already(spark):
+    lines = [
+        "observed_at,id,location_id",
+        "2024-01-01T00:00,stored,elsewhere",
+        "2024-01-01T01:00,new,a",
+        "2024-01-01T02:00,new2,a",
+        ",,a",
+    ]
+    staged = spark.createDataFrame([("f", "x.csv", n, line) for n, line in enumerate(lines, 1)], "folder string, file_name string, line_number long, line string")
+    stored = spark.sql("SELECT 'stored' id, 'a' location_id, TIMESTAMP '2024-01-01 01:00:00' observed_at UNION ALL SELECT '', 'a', NULL")
+    found = staged_csv.stored_conflicts(staged, stored.unionByName(stored)).collect()
+    assert sorted((r.line_number, r.id_stored, r.hour_stored) for r in found) == [(2, True, False), (3, False, True)]

@@ -6,6 +6,7 @@ All locations and observations here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions import calendar, keys, units
-from stratus.operators import distributions, enrich, joins, pivots, profile, quality, ranking, reports
+from stratus.operators import coverage, distributions, enrich, joins, pivots, profile, quality, ranking, reports
 
 UTC = dt.timezone.utc
 
@@ -306,8 +307,43 @@ def test_top_k_orders_missing_last(spark):
     assert cold == [(1, "Alpha", 50.0), (2, "Beta", None)]
 
 
+def _from_files(df):
+    folder = f"{tempfile.mkdtemp()}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    folder = f"{tempfile.mkdtemp()}/rows"
+    spark.range(200_000).coalesce(1).write.option("parquet.block.size", 64_000).parquet(folder)
+    drawn, parts = [], []
+    for size in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        rows = spark.read.parquet(folder)
+        parts.append(rows.rdd.getNumPartitions())
+        drawn.append({r.id for r in ranking.sample_rows(rows, 10, seed=3).collect()})
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert parts[0] < parts[1] and drawn[0] == drawn[1] and len(drawn[0]) == 10
+
+
+def test_forecast_coverage_counts_days_once(spark):
+    day = lambda n: dt.date(2026, 1, n)
+    places = spark.createDataFrame([("a", "A", "WA"), ("b", "B", None)], "id string, city string, state string")
+    rows = [("a", day(1)), ("a", day(1)), ("a", day(3)), ("a", day(9)), ("x", day(1))]
+    found = coverage.forecast_coverage(places, spark.createDataFrame(rows, "location_id string, forecast_date date"), day(1), day(4))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "A", "WA", 4, 2, 2, 1), ("b", "B", None, 4, 0, 4, 0)]
+
+
+@pytest.mark.parametrize("read", [lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("state").collect()])
+def test_a_city_without_region_fails_however_it_is_read(spark, read):
+    full = spark.createDataFrame([("Here", "WA"), ("Nowhere", "WA")], "city string, state string")
+    regions = spark.createDataFrame([("Here", "West")], "city string, region string")
+    with pytest.raises(Exception, match="city has no region: Nowhere"):
+        read(joins.with_region(full, regions))
+
+
 def test_sample_rows_is_exact_size_and_repeatable(spark, locations, observations):
-    keyed = ranking.with_draw(observations, seed=7)
+    keyed = ranking.with_draw(_from_files(observations), seed=7)
     merged = joins.merge_with_suffixes(locations, keyed, carry=(ranking.DRAW,))
     a = ranking.take_drawn(merged, 3).collect()
     b = ranking.take_drawn(merged, 3).collect()
@@ -317,7 +353,7 @@ def test_sample_rows_is_exact_size_and_repeatable(spark, locations, observations
 
 def test_sample_rows_draws_repeated_rows_independently(spark):
     # Two identical rows and one other: a uniform draw of one row picks a copy about two times in three.
-    df = spark.createDataFrame([(1,), (1,), (2,)] * 1, "v int")
+    df = _from_files(spark.createDataFrame([(1,), (1,), (2,)], "v int").coalesce(1))
     picks = [ranking.sample_rows(df, 1, seed=s).first()["v"] for s in range(60)]
     share = picks.count(1) / len(picks)
     assert 0.45 < share < 0.9
@@ -363,23 +399,6 @@ def test_city_year_lookup_fails_for_unknown_city(full):
         pivots.city_year_lookup(daily, "Nowhere", 2024).collect()
 
 
-def test_month_city_transpose_matches_city_month_means(spark, small_dir):
-    from stratus.plans import analysis
-
-    wide = analysis.month_city_transpose(spark, small_dir).collect()
-    assert [r.month for r in wide] == ["January", "February", "March", "April"]
-    means = {
-        (r.city, r.month): r.avg_temperature
-        for r in analysis.city_month_means(spark, small_dir).where(F.col("month_number") <= 4).collect()
-    }
-    cities = {c for c, _ in means if means[(c, _)] is not None}
-    for row in wide:
-        d = row.asDict()
-        for city in cities:
-            expected = means.get((city, row.month))
-            assert (d[city] is None and expected is None) or d[city] == pytest.approx(expected, rel=1e-12)
-
-
 def test_approx_overview_is_close_to_exact(spark):
     from stratus.sources import tables
     rows = [(f"c{i % 700}", f"l{i % 1500}", ts("2024-01-01 00:00") + dt.timedelta(hours=i % 5000)) for i in range(20000)]
