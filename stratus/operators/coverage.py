@@ -25,8 +25,11 @@ def hourly_coverage(locations: DataFrame, observations: DataFrame, years: Sequen
     a location holding a large share of the rows is spread over many hours
     before the per-year aggregate.
     """
+    # The plain range lets the scan skip row groups; the years inside it are then picked exactly.
+    begin, end = (F.lit(f"{year}-01-01 00:00:00").cast("timestamp") for year in (min(years), max(years) + 1))
+    in_range = (F.col("observed_at") >= begin) & (F.col("observed_at") < end)
     per_hour = (
-        observations.where(F.col("observed_at").isNotNull() & F.year("observed_at").isin(*[int(y) for y in years]))
+        observations.where(in_range & F.year("observed_at").isin(*[int(y) for y in years]))
         .groupBy("location_id", "observed_at")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
