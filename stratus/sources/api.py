@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import http.client
 import socket
 import sys
 import time
@@ -59,6 +60,29 @@ class RequestTimeout(TimeoutError):
 Transport = Callable[[float, float, str, str], tuple[int, str]]
 
 
+def _opener(connect_timeout: float, read_timeout: float) -> urllib.request.OpenerDirector:
+    """An opener that waits ``connect_timeout`` seconds for a connection, then ``read_timeout`` for each read."""
+
+    def timed(kind: type[http.client.HTTPConnection]) -> type[http.client.HTTPConnection]:
+        class Timed(kind):
+            def connect(self) -> None:
+                self.timeout = connect_timeout
+                super().connect()
+                self.sock.settimeout(read_timeout)
+
+        return Timed
+
+    class Plain(urllib.request.HTTPHandler):
+        def http_open(self, request: urllib.request.Request) -> http.client.HTTPResponse:
+            return self.do_open(timed(http.client.HTTPConnection), request)
+
+    class Secure(urllib.request.HTTPSHandler):
+        def https_open(self, request: urllib.request.Request) -> http.client.HTTPResponse:
+            return self.do_open(timed(http.client.HTTPSConnection), request)
+
+    return urllib.request.build_opener(Plain, Secure)
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """GET ``{base_url}`` with the coordinates, the date range and the hourly variables."""
@@ -79,7 +103,7 @@ class HttpTransport:
         )
         url = f"{self.base_url}?{query}"
         try:
-            with urllib.request.urlopen(url, timeout=max(self.connect_timeout, self.read_timeout)) as response:
+            with _opener(self.connect_timeout, self.read_timeout).open(url) as response:
                 return response.status, response.read().decode("utf-8")
         except urllib.error.HTTPError as error:
             return error.code, error.read().decode("utf-8", errors="replace")

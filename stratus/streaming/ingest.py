@@ -39,7 +39,7 @@ def start(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         written_at: dt.datetime = clock()
-        classified = payloads.classify(batch, locations).checkpoint(eager=True)
+        classified = payloads.classify(batch, locations).drop("body", "_body").checkpoint(eager=True)
         classified.where(F.col("reason").isNotNull()).select(
             "response_id", "request_id", "location_id", "fetched_at", "http_status", "reason"
         ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")

@@ -6,6 +6,7 @@ Every answer body, seed row and staged file here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
 import tempfile
@@ -482,3 +483,44 @@ def test_staged_lines_that_are_stored_already(spark):
     stored = spark.sql("SELECT 'stored' id, 'a' location_id, TIMESTAMP '2024-01-01 01:00:00' observed_at UNION ALL SELECT '', 'a', NULL")
     found = staged_csv.stored_conflicts(staged, stored.unionByName(stored)).collect()
     assert sorted((r.line_number, r.id_stored, r.hour_stored) for r in found) == [(2, True, False), (3, False, True)]
+
+
+class _Silence(io.BytesIO):
+    def readline(self, size=-1):
+        raise TimeoutError("timed out")
+
+
+class _Socket:
+    """Stands in for a connection; it answers with fixed bytes or times out."""
+
+    def __init__(self, answer: bytes | None):
+        self.answer, self.sent, self.timeouts = answer, b"", []
+
+    def settimeout(self, seconds):
+        self.timeouts.append(seconds)
+
+    def sendall(self, data):
+        self.sent += data
+
+    def makefile(self, mode):
+        return _Silence() if self.answer is None else io.BytesIO(self.answer)
+
+    def setsockopt(self, *options):
+        pass
+
+    def close(self):
+        pass
+
+
+def test_http_transport_sends_the_request_and_keeps_both_timeouts(monkeypatch):
+    transport = api.HttpTransport("http://weather.example/history", connect_timeout=3, read_timeout=50)
+    answers = {200: b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\n{}", 500: b"HTTP/1.1 500 Error\r\nContent-Length: 3\r\n\r\nbad"}
+    for status, text in ((200, "{}"), (500, "bad")):
+        connection, waits = _Socket(answers[status]), []
+        monkeypatch.setattr("socket.create_connection", lambda address, timeout, source: waits.append(timeout) or connection)
+        assert transport(47.6, -122.3, "2024-01-01", "2024-12-31") == (status, text)
+        assert waits == [3] and connection.timeouts == [50]
+        assert b"latitude=47.6&longitude=-122.3&start_date=2024-01-01" in connection.sent
+    monkeypatch.setattr("socket.create_connection", lambda *args: _Socket(None))
+    with pytest.raises(TimeoutError):
+        transport(47.6, -122.3, "2024-01-01", "2024-12-31")
