@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import calendar
-from stratus.operators import coverage, distributions, enrich, joins, pivots, profile, quality, ranking, reports
+from stratus.operators import climate, coverage, distributions, enrich, joins, pivots, profile, quality, ranking, reports
 from stratus.session import use_utc
 from stratus.sources import tables
 
@@ -395,3 +395,17 @@ def forecast_coverage(spark: SparkSession, data_dir: str, window: tuple[dt.date,
     """Forecast days present, missing and repeated per location over the declared forecast window."""
     use_utc(spark)
     return coverage.forecast_coverage(tables.locations(spark, data_dir), tables.forecasts(spark, data_dir), *window)
+
+
+def climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost days, summer days, tropical nights and longest runs per location and year."""
+    use_utc(spark)
+    return climate.climate_indices(tables.observations(spark, data_dir), tables.locations(spark, data_dir))
+
+
+def forecast_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each forecast day lies from the location's usual low and high for that calendar month."""
+    use_utc(spark)
+    return climate.forecast_vs_normal(
+        tables.forecasts(spark, data_dir), tables.observations(spark, data_dir), tables.locations(spark, data_dir)
+    )
