@@ -88,6 +88,39 @@ def ingest_responses(
     return IngestResult(locations_path, facts_path, quarantine_path, rows)
 
 
+def merge_responses(
+    observations: DataFrame,
+    responses: DataFrame,
+    stored_locations: DataFrame,
+    out_dir: str,
+    at: dt.datetime | None = None,
+    facts_path: str | None = None,
+) -> DataFrame:
+    """Merge saved answers into the stored facts and replace the fact table with the result.
+
+    Stored hours are first reduced to one row each. An hour that an answer gives
+    keeps its stored id and takes everything else from the answer, NULLs
+    included; other stored hours stay as they are. Unusable answers are set aside
+    with their reason. Merging the same answers again changes only load times.
+    """
+    spark = responses.sparkSession
+    sink.prepare_writes(spark)
+    classified = payloads.classify(responses, stored_locations)
+    classified.where(F.col("reason").isNotNull()).select("response_id", "request_id", "location_id", "fetched_at", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/quarantine")
+    new = payloads.to_fact_rows(payloads.latest_hours(payloads.usable_hours(classified)), _now(at))
+    names = schemas.OBSERVATION.fieldNames()
+    key = ["location_id", "observed_at"]
+    old_side = coverage.latest_per_hour(observations).select(*key, F.struct(*names).alias("_old"))
+    both = old_side.join(new.select(*key, F.struct(*names).alias("_new")), key, "full_outer")
+    revised = lambda name: F.when(F.col("_new").isNotNull(), F.col(f"_new.{name}")).otherwise(F.col(f"_old.{name}")).alias(name)
+    merged = both.select(F.coalesce("_old.id", "_new.id").alias("id"), *[revised(name) for name in names if name != "id"])
+    facts_path = facts_path or f"{out_dir}/weather_observation"
+    sink.write_fact_table(merged.select(*names), facts_path)
+    return sink.read_fact_table(spark, facts_path)
+
+
 @dataclass
 class ReloadResult:
     """Outcome of rebuilding the fact table from staged files."""
@@ -378,3 +411,14 @@ def staged_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines whose id or location-hour is already stored, so that an append would be refused."""
     use_utc(spark)
     return staged_csv.stored_conflicts(tables.staged_csv_lines(spark, data_dir), tables.observations(spark, data_dir))
+
+
+def fact_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts with all saved answers merged in, written to a new run folder and read back."""
+    use_utc(spark)
+    return merge_responses(
+        tables.observations(spark, data_dir),
+        tables.api_responses(spark, data_dir),
+        tables.locations(spark, data_dir),
+        run_dir(spark, "fact_table_merge"),
+    )

@@ -524,3 +524,20 @@ def test_http_transport_sends_the_request_and_keeps_both_timeouts(monkeypatch):
     monkeypatch.setattr("socket.create_connection", lambda *args: _Socket(None))
     with pytest.raises(TimeoutError):
         transport(47.6, -122.3, "2024-01-01", "2024-12-31")
+
+
+def test_merge_revises_known_hours_and_keeps_the_rest(spark, locations):
+    first, second = dt.datetime(2024, 2, 29, 21, tzinfo=UTC), dt.datetime(2024, 3, 5, tzinfo=UTC)
+    row = lambda i, place, at: (i, place, at, Decimal(99), None, None, None, None, "old", 1, "{}", T0)
+    stored = spark.createDataFrame([row("known", "L1", first), row("other", "gone", second)], schemas.OBSERVATION)
+    answers = spark.createDataFrame([response(1, text=body()), response(2, status=500, text="{}")], schemas.API_RESPONSE)
+    later = T0 + dt.timedelta(days=1)
+    merged = ingest.merge_responses(stored, answers, locations, fresh_dir(), at=later)
+    found = {(r.location_id, r.observed_at): r for r in merged.collect()}
+    assert len(found) == merged.count() == 4
+    kept = next(r for r in found.values() if r.id == "other")
+    known = next(r for r in found.values() if r.id == "known")
+    assert kept.temperature == 99 and kept.raw_json == "{}" and kept.created_at.replace(tzinfo=None) == T0.replace(tzinfo=None)
+    assert known.temperature != 99 and known.raw_json is None and known.weather_description != "old"
+    again = ingest.merge_responses(merged, answers, locations, fresh_dir(), at=later + dt.timedelta(days=1))
+    assert merged.drop("created_at").exceptAll(again.drop("created_at")).isEmpty() and again.count() == 4
