@@ -1,9 +1,9 @@
 """The tables behind the charts: histogram, kernel density, interval curve and series.
 
-Global bounds are scalar subqueries that Catalyst merges into one aggregate
-and runs once, so no cross join or round trip to the Spark driver is needed. The density
-first reduces each city to its distinct values with weights; temperatures hold
-one decimal place, so that set stays small however many rows a city has.
+Histogram and density first reduce each city to its distinct values with their
+number of rows and keep that table; temperatures hold one decimal place, so it
+stays small however many rows a city has. Bounds, bins and densities are all
+derived from it, so the facts are read once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import stats
+from stratus.session import shared_dir
 
 
 def state_temperatures(full: DataFrame, state: str) -> DataFrame:
@@ -22,6 +23,12 @@ def state_temperatures(full: DataFrame, state: str) -> DataFrame:
     return full.where((F.col("state") == F.lit(state)) & F.col("temperature").isNotNull()).select("city", "temperature")
 
 
+def _weighted(values: DataFrame) -> DataFrame:
+    """(city, temperature, weight): each distinct value with its number of rows, checkpointed."""
+    shared_dir(values.sparkSession)
+    return values.groupBy("city", "temperature").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
+
+
 def temperature_histogram(values: DataFrame, width: float = 8) -> DataFrame:
     """Per-city counts in shared bins of ``width`` from the overall minimum, zero counts included.
 
@@ -29,13 +36,14 @@ def temperature_histogram(values: DataFrame, width: float = 8) -> DataFrame:
     ``[lo + i*width, lo + (i+1)*width)`` and the last also holds ``hi``.
     Bin numbers are computed in decimal, so values on an edge land exactly.
     """
+    values = _weighted(values)
     w = F.lit(Decimal(str(width)))
     bounds = values.agg(F.min("temperature").alias("lo"), F.max("temperature").alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
     n_bins = F.greatest(F.lit(1), F.ceil((hi - lo) / w).cast("int"))
-    binned = values.select("city", F.least(F.floor((F.col("temperature") - lo) / w).cast("int"), n_bins - 1).alias("bin"))
-    counts = binned.groupBy("city", "bin").agg(F.count(F.lit(1)).alias("count"))
+    binned = values.select("city", "weight", F.least(F.floor((F.col("temperature") - lo) / w).cast("int"), n_bins - 1).alias("bin"))
+    counts = binned.groupBy("city", "bin").agg(F.sum("weight").alias("count"))
     grid = values.select("city").distinct().select("city", F.explode(F.sequence(F.lit(0), n_bins - 1)).alias("bin"))
     return grid.join(counts, ["city", "bin"], "left").select(
         "city",
@@ -52,17 +60,19 @@ def temperature_density(values: DataFrame, points: int = 200, width: float = 8)
     Bandwidth is Scott's rule ``s * n^(-1/5)`` per city; cities with fewer than
     two values or no spread give no rows. ``scaled_count = density * n * width``.
     """
-    v = values.select("city", F.col("temperature").cast("double").alias("v"))
-    bounds = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    weighted = _weighted(values).select("city", F.col("temperature").cast("double").alias("v"), "weight")
+    bounds = weighted.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
+    means = weighted.groupBy("city").agg(F.sum("weight").alias("n"), (F.sum(F.col("weight") * F.col("v")) / F.sum("weight")).alias("mean"))
+    squares = F.sum(F.col("weight") * F.pow(F.col("v") - F.col("mean"), 2))
     per_city = (
-        v.groupBy("city")
-        .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"))
-        .where((F.col("n") >= 2) & (F.col("s") > 0))
-        .withColumn("h", F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))
+        weighted.join(means.where("n >= 2"), "city")
+        .groupBy("city", "n")
+        .agg(F.count(F.lit(1)).alias("distinct"), F.sqrt(squares / (F.col("n") - 1)).alias("s"))
+        .where("distinct > 1")
+        .select("city", "n", (F.col("s") * F.pow(F.col("n"), F.lit(-0.2))).alias("h"))
     )
-    weighted = v.groupBy("city", "v").agg(F.count(F.lit(1)).alias("weight"))
     step = (hi - lo) / F.lit(points - 1)
     gridded = weighted.join(per_city, "city").select(
         "city", "v", "weight", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")

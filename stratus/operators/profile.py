@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import stats
+from stratus.session import shared_dir
 
 
 def _rows(agg: DataFrame, structs: list) -> DataFrame:
@@ -114,19 +115,62 @@ def describe_by(df: DataFrame, group: str, column: str, exact: bool = True) -> D
     return df.groupBy(group).agg(*stats.describe_aggs(column, exact=exact))
 
 
-def describe_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The statistics of several columns, one row per column, from a single aggregate pass."""
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.extend(a.alias(f"_{i}_{name}") for a, name in zip(stats.describe_aggs(c), STAT_NAMES))
-    agg = df.agg(*aggs)
-    return _rows(
-        agg,
-        [
-            F.struct(F.lit(c).alias("column_name"), *[F.col(f"_{i}_{name}").alias(name) for name in STAT_NAMES])
-            for i, c in enumerate(columns)
-        ],
-    )
+STAT_NAMES = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
+#: Slices of a column's value range; a task sorts the distinct values of one slice.
+SLICES = 10_000
 
 
-STAT_NAMES = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
+def describe_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The statistics of several numeric columns, one row per column, from a single pass over ``df``.
+
+    Each column is first reduced to its distinct values with their counts.
+    Quartiles are then found by rank: running totals over slices of the value
+    range lead to the slice that holds a rank, and only its values are ordered.
+    So columns with very many values, such as coordinates, need no large task.
+    Values have up to twelve digits before the point and six after it.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    cells = df.select(*[F.col(c).cast("decimal(18,6)").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "value")
+    counts = cells.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+
+    total = F.sum("n")
+    whole = counts.groupBy("column_name").agg(
+        total.alias("count"),
+        (F.sum(F.col("value") * F.col("n")).cast("double") / total).alias("mean"),
+        F.min("value").cast("double").alias("min"),
+        F.max("value").cast("double").alias("max"),
+    )
+    value = F.col("value").cast("double")
+    place = F.coalesce(F.try_divide(value - F.col("min"), F.col("max") - F.col("min")), F.lit(0.0))
+    rows = counts.join(F.broadcast(whole), "column_name").withColumn("slice", F.floor(place * SLICES))
+    squares = rows.groupBy("column_name").agg(F.sum(F.col("n") * F.pow(value - F.col("mean"), 2)).alias("squares"))
+
+    slices = rows.groupBy("column_name", "slice", "count").agg(total.alias("in_slice"))
+    upto = F.sum("in_slice").over(Window.partitionBy("column_name").orderBy("slice"))
+    slices = slices.withColumn("before", upto - F.col("in_slice"))
+    # Each quartile lies between two neighbouring ranks, counted from 0.
+    steps = [F.lit(q) * (F.col("count") - 1) for q in stats.QUARTILES]
+    ranks = F.array(*[F.least(F.floor(s) + k, F.col("count") - 1) for s in steps for k in (0, 1)])
+    ranks = F.transform(ranks, lambda rank, k: F.struct(k.alias("k"), rank.alias("rank")))
+    wanted = slices.select("column_name", "slice", "before", F.explode(ranks).alias("want"), "in_slice")
+    wanted = wanted.where("want.rank >= before AND want.rank < before + in_slice")
+
+    inside = Window.partitionBy("column_name", "slice").orderBy("value")
+    ordered = rows.join(wanted.select("column_name", "slice").distinct(), ["column_name", "slice"], "left_semi")
+    ordered = ordered.select("column_name", "slice", value.alias("v"), "n", F.sum("n").over(inside).alias("upto"))
+    found = wanted.join(ordered, ["column_name", "slice"]).where(
+        "want.rank - before >= upto - n AND want.rank - before < upto"
+    )
+    found = found.groupBy("column_name").agg(F.map_from_entries(F.collect_list(F.struct("want.k", "v"))).alias("at"))
+
+    quartiles = []
+    for i, (step, name) in enumerate(zip(steps, ("p25", "p50", "p75"))):
+        low, high = F.col("at")[2 * i], F.col("at")[2 * i + 1]
+        quartiles.append((low + (high - low) * (step - F.floor(step))).alias(name))
+    std = F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1))).alias("std")
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    joined = names.join(whole, "column_name", "left").join(squares, "column_name", "left").join(found, "column_name", "left")
+    return joined.select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", std, "min", *quartiles, "max"
+    )

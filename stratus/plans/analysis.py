@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import calendar
-from stratus.operators import climate, coverage, distributions, enrich, joins, pivots, profile, quality, ranking, reports
+from stratus.operators import climate, coverage, distributions, enrich, joins, mart, pivots, profile, quality, ranking, reports
 from stratus.session import use_utc
 from stratus.sources import tables
 
@@ -354,6 +354,12 @@ def observation_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.latest_per_hour(tables.observations(spark, data_dir))
 
 
+def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location's hourly measures with gaps of up to six hours filled."""
+    use_utc(spark)
+    return mart.gap_filled_series(tables.observations(spark, data_dir))
+
+
 def forecast_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forecast per location and forecast date, keeping the latest load."""
     use_utc(spark)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import coverage, joins, locations as loc_ops, quality
+from stratus.operators import coverage, joins, locations as loc_ops, mart, quality
 from stratus.session import run_dir, run_time, shared_dir, use_utc
 from stratus.sinks import csv_export, tables as sink
 from stratus import schemas
@@ -351,7 +351,6 @@ def description_backfill(spark: SparkSession, data_dir: str, patch: dict[int, st
     return sink.read_fact_table(spark, target)
 
 
-
 def location_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seed list of locations to upsert, in input order."""
     use_utc(spark)
@@ -422,3 +421,14 @@ def fact_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.locations(spark, data_dir),
         run_dir(spark, "fact_table_merge"),
     )
+
+
+def dashboard_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table that dashboards read, written to a new run folder and read back."""
+    use_utc(spark)
+    days = mart.daily_mart(
+        tables.observations(spark, data_dir), tables.locations(spark, data_dir), tables.city_regions(spark, data_dir)
+    )
+    target = f"{run_dir(spark, 'dashboard_daily_mart')}/daily_weather"
+    sink.write_daily_table(days, target)
+    return sink.read_daily_table(spark, target)

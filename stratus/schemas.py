@@ -123,4 +123,11 @@ STAGED_CSV_COLUMNS = (
     "weather_description",
 )
 
+# One row per location and UTC day, as dashboards read it.
+DAILY_WEATHER = (
+    "location_id string, observed_date date, city string, state string, region string, season string, "
+    "avg_temperature double, min_temperature double, max_temperature double, avg_feels_like double, avg_humidity double, "
+    "avg_pressure double, avg_wind_speed double, main_condition string, hour_count bigint"
+)
+
 MEASURE_COLUMNS = ("temperature", "feels_like", "humidity", "pressure", "wind_speed")
