@@ -89,6 +89,27 @@ def test_payload_reasons(spark, locations):
     }
 
 
+def test_answers_with_unreadable_values_are_set_aside(spark, locations):
+    def changed(**fields):
+        answer = json.loads(body())
+        for name, value in fields.items():
+            answer["hourly"][name][1] = value
+        return json.dumps(answer)
+
+    rows = [
+        response(1, text=changed(time="yesterday")),
+        response(2, text=changed(weather_code=3.5)),
+        response(3, text=changed(temperature_2m="n/a")),
+        response(4, text=changed(temperature_2m=None, weather_code=3.0, surface_pressure=None)),
+        response(5, loc="L9", text=changed(weather_code="x")),
+    ]
+    answers = spark.createDataFrame(rows, schemas.API_RESPONSE)
+    found = {r.response_id: r.reason for r in payloads.rejected(answers, locations).collect()}
+    assert found == {1: "unreadable_value", 2: "unreadable_value", 3: "unreadable_value", 5: "unknown_location"}
+    hours = payloads.usable_hours(payloads.classify(answers, locations)).orderBy("observed_at").collect()
+    assert [(r.response_id, r.temperature, r.weather_code) for r in hours] == [(4, Decimal("10.5"), 95), (4, None, 3), (4, Decimal("12.5"), 0)]
+
+
 def test_flatten_types_hours_and_keeps_missing_measures(spark):
     rows = [response(1, text=body(drop=("surface_pressure",), temp_nulls=(1,))), response(2, text=body(n=0))]
     df = spark.createDataFrame(rows, schemas.API_RESPONSE)
