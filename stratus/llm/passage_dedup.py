@@ -8,7 +8,8 @@ documents gives one match per seed and document, not per pair.
 Matches of two documents are chained where they ascend in both: a Fenwick tree
 over places in the earlier document gives each match its best predecessor, less
 a cost per skipped word. Chains are then aligned word by word: over the gaps
-between seeds, and outwards from both ends until the texts differ.
+between seeds, and outwards from both ends until the texts differ. A chain that
+runs on over other text is split there.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ SEED_GAIN, SKIP_COST = 10.0, 0.1
 MARGIN = 64
 #: Share of a passage's words that must be equal in both documents.
 LEAST_EQUAL = 0.75
+#: Equal words that make up for a changed one at that share.
+CHANGE_COST = LEAST_EQUAL / (1 - LEAST_EQUAL)
+#: More changed words than this between two long passages are text of their own.
+OTHER_TEXT = 16
 
 
 def _seeds(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,41 +164,86 @@ def _equal_run(new: list[int], old: list[int], i: int, j: int, step: int) -> int
 
 
 def _outwards(new: list[int], old: list[int], i: int, j: int, step: int) -> tuple[int, int]:
-    """Words to add from (i, j) on, and how many are equal; single changed words are crossed if three equal ones follow."""
-    added = equal = run = _equal_run(new, old, i, j, step)
-    while run:
-        i, j = i + (run + 1) * step, j + (run + 1) * step
-        run = _equal_run(new, old, i, j, step)
-        if run < 3:
-            break
-        added, equal = added + 1 + run, equal + run
-    return added, equal
-
-
-def aligned(new: list[int], old: list[int], places: list[int], olds: list[int]) -> tuple[int, int, int]:
-    """(start, end, equal words) of the passage in ``new`` around the chain of seeds at ``places`` and ``olds``."""
-    before, equal = _outwards(new, old, places[0] - 1, olds[0] - 1, -1)
-    start = end = places[0]
+    """Words to add from the unequal words at (i, j) on, and how many are equal.
+
+    A changed, added or dropped word is crossed where enough equal ones follow to
+    keep the share of ``LEAST_EQUAL``; four without any end the search.
+    """
+    added = equal = score = best = 0
+    result = 0, 0
+    while score > best - 4 * CHANGE_COST and 0 <= i < len(new) and 0 <= j < len(old):
+        run, a, b = max((_equal_run(new, old, i + a * step, j + b * step, step), a, b) for a, b in ((0, 1), (1, 0), (1, 1)))
+        i, j = i + (a + run) * step, j + (b + run) * step
+        added, equal, score = added + a + run, equal + run, score + run - CHANGE_COST
+        if score >= best:
+            best, result = score, (added, equal)
+    return result
+
+
+def _equal_runs(new: list[int], old: list[int], places: list[int], olds: list[int]) -> list[tuple[int, int, int]]:
+    """(start, end, distance to the place in ``old``) of the equal words around each seed, ascending and disjoint."""
+    found = []
+    end = old_end = 0
     for i, j in zip(places, olds):
-        if i > end:
-            equal += min(_equal_run(new, old, i - 1, j - 1, -1), i - end)
-        if i + SEED_WORDS > end:
-            at = max(i, end)
-            run = _equal_run(new, old, at, at + j - i, 1)
-            end, equal, shift = at + run, equal + run, j - i
-    after, further = _outwards(new, old, end + 1, end + 1 + shift, 1)
-    if further >= 3:
-        end, equal = end + 1 + after, equal + further
-    start -= before
-    return start, end, equal
-
-
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shift = j - i
+        at = max(i, end, old_end - shift)
+        if at < i + SEED_WORDS:
+            start = at - min(_equal_run(new, old, at - 1, at - 1 + shift, -1), at - end, at + shift - old_end)
+            end = at + _equal_run(new, old, at, at + shift, 1)
+            old_end = end + shift
+            found.append((start, end, shift))
+    return found
+
+
+def _common(new: list[int], old: list[int]) -> int:
+    """Length of the longest common subsequence; a bit of ``row`` stands for a word of ``old``."""
+    places: dict[int, int] = {}
+    for n, word in enumerate(old):
+        places[word] = places.get(word, 0) | 1 << n
+    row = full = (1 << len(old)) - 1
+    for word in new:
+        hit = row & places.get(word, 0)
+        if hit:
+            row = (row + hit | row - hit) & full
+    return len(old) - row.bit_count()
+
+
+def aligned(
+    new: list[int], old: list[int], places: list[int], olds: list[int], least_words: int = LEAST_WORDS
+) -> list[tuple[int, int]]:
+    """(start, end) of the passages in ``new`` around the chain of seeds at ``places`` and ``olds``.
+
+    The chain is one passage if enough of its words are equal. Otherwise it is
+    split where most words differ, and each part is judged by itself; so are two
+    long passages with other text between them.
+    """
+    runs = _equal_runs(new, old, places, olds)
+    same = [_common(new[a:b], old[a + s : b + t]) for (_, a, s), (b, _, t) in zip(runs, runs[1:])]
+    changed = [b - a - n for (_, a, _), (b, _, _), n in zip(runs, runs[1:], same)]
+    found, todo = [], [(0, len(runs))] if runs else []
+    while todo:
+        a, b = todo.pop()
+        (start, _, shift), (_, end, last) = runs[a], runs[b - 1]
+        before, n = _outwards(new, old, start - 1, start - 1 + shift, -1)
+        after, m = _outwards(new, old, end, end + last, 1)
+        equal = n + m + sum(e - s for s, e, _ in runs[a:b]) + sum(same[a : b - 1])
+        whole = equal >= LEAST_EQUAL * (end + after - start + before)
+        if b - a > 1:
+            k = max(range(a, b - 1), key=lambda k: CHANGE_COST * changed[k] - same[k])
+            sides = min(runs[k][1] - start, end - runs[k + 1][0])
+            if not whole or changed[k] > max(same[k], OTHER_TEXT) and sides >= least_words:
+                todo += [(a, k + 1), (k + 1, b)]
+                continue
+        if whole:
+            found.append((start - before, end + after))
+    return found
+
+
+def _align(least_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc, source, places, olds, new, old, at, old_at in zip(*(column.to_pylist() for column in batch.columns)):
-            start, end, equal = aligned(new, old, [p - at for p in places], [p - old_at for p in olds])
-            if equal >= LEAST_EQUAL * (end - start):
+            for start, end in aligned(new, old, [p - at for p in places], [p - old_at for p in olds], least_words):
                 rows.append({"doc_id": doc, "start": start + at, "end": end + at, "source_id": source})
         yield pa.RecordBatch.from_pylist(
             rows, pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("source_id", pa.int64())])
@@ -252,5 +302,5 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     found = found.join(words.withColumnRenamed("doc_id", "source_id"), "source_id").withColumn("old_words", part("olds", "old_at"))
     sides = found.select("doc_id", "source_id", "places", "olds", "new_words", "old_words", "at", "old_at")
     span_type = "doc_id long, start int, end int, source_id long"
-    spans = sides.mapInArrow(_align, span_type).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "source_id")).alias("spans"))
+    spans = sides.mapInArrow(partial(_align, least_words), span_type).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "source_id")).alias("spans"))
     return spans.mapInArrow(partial(_join, least_words), span_type)

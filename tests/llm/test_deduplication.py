@@ -97,6 +97,18 @@ def test_chains_skip_what_is_out_of_order():
     assert passage_dedup.chains([*ordered, (15, 500), (25, 5)])[0] == ordered
 
 
+@pytest.mark.parametrize(("n_words", "apart"), [(60, 80), (500, 1500), (500, 40)])
+def test_passages_with_other_text_between_are_found_apart(spark, n_words, apart):
+    rng = random.Random(n_words + apart)
+    one, two = _random_text(rng, n_words), _random_text(rng, n_words)
+    texts = [f"{_random_text(rng, 30)} {one} {_random_text(rng, apart)} {two} {_random_text(rng, 30)}" for _ in range(2)]
+    docs = spark.createDataFrame([(n, text, "x", None) for n, text in enumerate(texts)], SCHEMA)
+    found = sorted((r.start, r.end) for r in passage_dedup.repeated_passages(docs).collect())
+    expected = [(30, 30 + n_words), (30 + n_words + apart, 30 + 2 * n_words + apart)]
+    assert len(found) == 2
+    assert all(abs(a - b) <= 3 for span, right in zip(found, expected) for a, b in zip(span, right))
+
+
 def test_patience_aligns_around_changes():
     assert line_dedup.patience([1, 2, 3, 4, 5], [1, 9, 3, 4, 8]) == [(0, 0), (2, 2), (3, 3)]
     assert line_dedup.patience([7, 7, 1], [1, 7, 7]) == [(2, 0)]
