@@ -1,7 +1,8 @@
 """Repeated passages: shared seeds are chained in order and aligned, so edited copies are found too.
 
-Seeds are runs of six words, thinned to the smallest hash of every fourteen
-neighbours; two texts that agree in 19 words in a row share one. A seed leads
+Seeds are runs of five words, thinned to the smallest hash of every eight
+neighbours; two texts that agree in 12 words in a row share one, and a single
+one is enough to compare the words around it. A seed leads
 every later document to the first place that has it, so a passage in very many
 documents gives one match per seed and document, not per pair.
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from .storage import stored
 from .textscan import Hasher, constants, mixed, ragged, slices, texts
 
-SEED_WORDS, NEIGHBOURS = 6, 14
+SEED_WORDS, NEIGHBOURS = 5, 8
 LEAST_WORDS = 50
 SEED_GAIN, SKIP_COST = 10.0, 0.1
 #: Further words that are read beyond both ends of a chain, for aligning; chains of one passage overlap or touch then.
@@ -85,10 +86,10 @@ def _scan_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Disjoint ascending chains of at least two (place, earlier place) matches, best first.
+    """Disjoint ascending chains of (place, earlier place) matches, best first; matches that stand alone come last.
 
     A seed that recurs in a row, as in a text of one repeated word, leads to one
-    earlier place only and can't ascend; some of its matches stand alone as chains.
+    earlier place only and can't ascend; only some of its matches become chains.
     """
     matches = sorted(set(matches))
     rank = {place: n for n, place in enumerate(sorted({old for _, old in matches}), 1)}
@@ -126,15 +127,13 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 
 
 def _recurring(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Of matches that recur close by with one earlier place, one for every stretch that aligning covers."""
+    """Of matches with one earlier place, one for every stretch that aligning covers."""
     found: list[list[tuple[int, int]]] = []
-    seen: dict[int, int] = {}
     covered: dict[int, int] = {}
     for new, old in matches:
-        if old in seen and new - seen[old] <= NEIGHBOURS and seen[old] >= covered.get(old, 0):
-            found.append([(seen[old], old)])
-            covered[old] = seen[old] + MARGIN - NEIGHBOURS
-        seen[old] = new
+        if new >= covered.get(old, 0):
+            found.append([(new, old)])
+            covered[old] = new + MARGIN - NEIGHBOURS
     return found
 
 
@@ -290,7 +289,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     matches = seeds.join(first, "seed").where("source_id < doc_id")
     pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "old")).alias("matches"))
     chain_type = "doc_id long, source_id long, places array<int>, olds array<int>"
-    found = stored(pairs.where("size(matches) > 1").mapInArrow(_chain, chain_type), "chains")
+    found = stored(pairs.mapInArrow(_chain, chain_type), "chains")
 
     words = needed.mapInArrow(_scan_words, "doc_id long, words array<int>")
     part = lambda column, at: F.slice(

@@ -109,6 +109,20 @@ def test_passages_with_other_text_between_are_found_apart(spark, n_words, apart)
     assert all(abs(a - b) <= 3 for span, right in zip(found, expected) for a, b in zip(span, right))
 
 
+@pytest.mark.parametrize(("percent", "least"), [(5, 0.99), (10, 0.97), (15, 0.9)])
+def test_passages_with_changed_words_are_found(spark, percent, least):
+    rng = random.Random(percent)
+    texts = []
+    for _ in range(300):
+        passage = _random_text(rng, 60).split()
+        edited = [f"edited{rng.randrange(3000)}" if 100 * rng.random() < percent else word for word in passage]
+        texts += [f"{_random_text(rng, 50)} {' '.join(words)} {_random_text(rng, 50)}" for words in (passage, edited)]
+    docs = spark.createDataFrame([(n, text, "x", None) for n, text in enumerate(texts)], SCHEMA)
+    found = passage_dedup.repeated_passages(docs, least_words=40).collect()
+    assert all(r.source_id == r.doc_id - 1 and r.start >= 45 and r.end <= 115 for r in found)
+    assert len({r.doc_id for r in found}) >= least * 300
+
+
 def test_patience_aligns_around_changes():
     assert line_dedup.patience([1, 2, 3, 4, 5], [1, 9, 3, 4, 8]) == [(0, 0), (2, 2), (3, 3)]
     assert line_dedup.patience([7, 7, 1], [1, 7, 7]) == [(2, 0)]
