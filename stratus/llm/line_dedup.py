@@ -4,8 +4,9 @@ A line that occurs in several documents leads every later one to the first that
 has it, so the number of document pairs grows with the number of lines, however
 common a line is. For each pair a patience diff aligns the line hashes: lines
 that are rare (found once in both) anchor the alignment in order, and each anchor
-grows over equal neighbours. Aligned blocks of enough words are deleted from the
-later document.
+grows over equal neighbours. Blocks that stay unaligned, as they recur or stand in
+another order, are looked up by their lines. Common blocks of enough words are
+deleted from the later document.
 """
 
 from __future__ import annotations
@@ -93,19 +94,56 @@ def _anchors(old: list[int], a: int, b: int, new: list[int], c: int, d: int) ->
     return chain[::-1]
 
 
+def _least_runs(words: list[int], least_words: int) -> set[tuple[int, int]]:
+    """(start, end) of the shortest run of ``least_words`` words from every line on, and up to every line.
+
+    Together they cover every longer run, and lie inside it.
+    """
+    found, start, total = set(), 0, 0
+    for end, n in enumerate(words, 1):
+        total += n
+        while total >= least_words:
+            found.add((start, end))
+            total -= words[start]
+            start += 1
+        if start:
+            low, size = start, total
+            while size < least_words and low:
+                low -= 1
+                size += words[low]
+            if size >= least_words:
+                found.add((low, end))
+    return found
+
+
+def common_lines(old: list[int], new: list[int], words: list[int], least_words: int) -> set[int]:
+    """Lines of ``new`` inside blocks of ``least_words`` words that ``old`` has; ``words`` are counted per new line."""
+    found: set[int] = set()
+    block: list[int] = []
+    matches = patience(old, new)
+    for n, (i, j) in enumerate(matches):
+        block.append(j)
+        if n + 1 == len(matches) or matches[n + 1] != (i + 1, j + 1):
+            if sum(words[k] for k in block) >= least_words:
+                found.update(block)
+            block = []
+    known = set(old)
+    if any(line in known and j not in found for j, line in enumerate(new)):
+        size = dict(zip(new, words))
+        there = {tuple(old[a:b]) for a, b in _least_runs([size.get(line, least_words) for line in old], least_words)}
+        for a, b in _least_runs(words, least_words):
+            if tuple(new[a:b]) in there:
+                found.update(range(a, b))
+    return found
+
+
 def _align(least_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, found = [], []
         for doc, old, new, words in zip(*(column.to_pylist() for column in batch.columns)):
-            matches = patience(old, new)
-            block: list[int] = []
-            for n, (i, j) in enumerate(matches):
-                block.append(j)
-                if n + 1 == len(matches) or matches[n + 1] != (i + 1, j + 1):
-                    if sum(words[k] for k in block) >= least_words:
-                        ids += [doc] * len(block)
-                        found += block
-                    block = []
+            lines = common_lines(old, new, words, least_words)
+            ids += [doc] * len(lines)
+            found += lines
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.int32())], ["doc_id", "line"])
 
 

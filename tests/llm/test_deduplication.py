@@ -151,3 +151,24 @@ def test_blocks_of_lines_go_from_the_later_document(spark):
         6: texts[6],
     }
     assert left[1].kept == "x"
+
+
+def _common_lines(docs: list[list[str]], n: int) -> set[int]:
+    """Lines of document ``n`` in a block of eight words that an earlier one has, by comparing all blocks."""
+    found = set()
+    for old in docs[:n]:
+        blocks = {tuple(old[a:b]) for a in range(len(old)) for b in range(a + 1, len(old) + 1)}
+        for a in range(len(docs[n])):
+            for b in range(a + 1, len(docs[n]) + 1):
+                if tuple(docs[n][a:b]) in blocks and sum(len(line.split()) for line in docs[n][a:b]) >= 8:
+                    found.update(range(a, b))
+    return found
+
+
+def test_recurring_and_moved_lines_are_found(spark):
+    rng = random.Random(5)
+    long = [f"line {n} has as many words as a block needs" for n in range(12)]
+    docs = [[*rng.choices(long, k=8), f"{n} ends"] for n in range(40)]
+    found = line_dedup.repeated_lines(spark.createDataFrame([(n, "\n".join(d), "x", None) for n, d in enumerate(docs)], SCHEMA))
+    expected = {n: sorted(_common_lines(docs, n)) for n in range(len(docs))}
+    assert {r.doc_id: r.lines for r in found.collect()} == {n: lines for n, lines in expected.items() if lines}
