@@ -1,8 +1,9 @@
 """Line deduplication: align documents that share lines and delete common blocks from the later one.
 
-A line that occurs in several documents leads every later one to the first that
-has it, so the number of document pairs grows with the number of lines, however
-common a line is. For each pair a patience diff aligns the line hashes: lines
+The shortest runs of lines that have enough words lead every later document to the
+first that has them, so the number of document pairs grows with the number of lines,
+however common a run is, and blocks of short lines are found wherever each line was
+first. For each pair a patience diff aligns the line hashes: lines
 that are rare (found once in both) anchor the alignment in order, and each anchor
 grows over equal neighbours. Blocks that stay unaligned, as they recur or stand in
 another order, are looked up by their lines. Common blocks of enough words are
@@ -21,13 +22,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .textscan import WHITE_SPACE, Hasher, ragged, runs, slices, text_bytes, texts
+from .textscan import WHITE_SPACE, Hasher, constants, mixed, ragged, runs, slices, text_bytes, texts
 
 LEAST_WORDS = 8
 _NEW_LINE = np.arange(256) == 10
 
 
-def _scan_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_keys(lines: np.ndarray, words: np.ndarray, first: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shortest runs of ``least_words`` words from every line on and up to every line, and where each text's start."""
+    total = np.concatenate([[0], np.cumsum(words)])
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = np.arange(len(lines))
+    ends = np.searchsorted(total, total[:-1] + least_words)
+    starts = np.searchsorted(total, total[1:] - least_words, side="right") - 1
+    on, upto = ends <= first[1:][text], starts >= first[:-1][text]
+    start, end = np.concatenate([at[on], starts[upto]]), np.concatenate([ends[on], at[upto] + 1])
+    keys = np.zeros(len(start), np.uint64)
+    for k, weight in enumerate(constants(int((end - start).max(initial=0)), 29)):
+        inside = np.flatnonzero(start + k < end)
+        keys[inside] += lines[start[inside] + k] * weight
+    order = np.argsort(start, kind="stable")
+    return mixed(keys[order]), np.searchsorted(start[order], first)
+
+
+def _scan_lines(least_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for batch in batches:
         column = texts(batch, "text")
@@ -39,13 +57,16 @@ def _scan_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled = words > 0
             start, end, words = start[filled], end[filled], words[filled]
             first = np.searchsorted(start, bounds)
+            lines = hasher.spans(data, start, end, fold=False)
+            keys, first_key = _run_keys(lines, words, first, least_words)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0)[low:high],
-                    ragged(hasher.spans(data, start, end, fold=False).view(np.int64), first, pa.int64()),
+                    ragged(lines.view(np.int64), first, pa.int64()),
                     ragged(words.astype(np.int32), first, pa.int32()),
+                    ragged(keys.view(np.int64), first_key, pa.int64()),
                 ],
-                ["doc_id", "lines", "words"],
+                ["doc_id", "lines", "words", "runs"],
             )
 
 
@@ -155,12 +176,13 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     earlier document (smaller ``doc_id``) has as well. ``doc_id`` must be unique.
     """
     needed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = stored(needed.mapInArrow(_scan_lines, "doc_id long, lines array<long>, words array<int>"), "lines")
-    single = lines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
-    first = single.groupBy("line").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = single.join(first, "line").where("source < doc_id").select("doc_id", "source").distinct()
+    kind = "doc_id long, lines array<long>, words array<int>, runs array<long>"
+    lines = stored(needed.mapInArrow(partial(_scan_lines, least_words), kind), "lines")
+    single = lines.select("doc_id", F.explode(F.array_distinct("runs")).alias("run"))
+    first = single.groupBy("run").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = single.join(first, "run").where("source < doc_id").select("doc_id", "source").distinct()
     pairs = stored(pairs, "line-pairs")
-    sides = pairs.join(lines, "doc_id").join(lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("old")), "source")
+    sides = pairs.join(lines.drop("runs"), "doc_id").join(lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("old")), "source")
     found = sides.select("doc_id", "old", "lines", "words").mapInArrow(partial(_align, least_words), "doc_id long, line int")
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 

@@ -172,3 +172,13 @@ def test_recurring_and_moved_lines_are_found(spark):
     found = line_dedup.repeated_lines(spark.createDataFrame([(n, "\n".join(d), "x", None) for n, d in enumerate(docs)], SCHEMA))
     expected = {n: sorted(_common_lines(docs, n)) for n in range(len(docs))}
     assert {r.doc_id: r.lines for r in found.collect()} == {n: lines for n, lines in expected.items() if lines}
+
+
+def test_blocks_of_short_lines_are_found_wherever_each_line_was_first(spark):
+    rng = random.Random(6)
+    short = [f"{n} short line"[: rng.choice([2, 8, 13])] for n in range(10, 24)]
+    docs = [[line, f"{n} ends"] for n, line in enumerate(short)]
+    docs += [[f"{n} opens", *short[a : a + 7], f"{n} ends"] for n, a in enumerate([0, 3, 0, 5, 7, 1], 50)]
+    found = line_dedup.repeated_lines(spark.createDataFrame([(n, "\n".join(d), "x", None) for n, d in enumerate(docs)], SCHEMA))
+    expected = {n: sorted(_common_lines(docs, n)) for n in range(len(docs))}
+    assert {r.doc_id: r.lines for r in found.collect()} == {n: lines for n, lines in expected.items() if lines}
