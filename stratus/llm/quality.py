@@ -29,6 +29,8 @@ N_COMMON = 12
 CLASSES = ("[A-Z]", "[0-9]", "[!-/:-@\\[-`{-~]")
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 WINDOW_WORDS = 8
+#: Share of the distance of a text without common words from which a text counts as one.
+NO_COMMON_WORDS = 0.99
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -150,8 +152,9 @@ def judged(
 
     A document fails the plain rules with fewer than 20 words or with over 30 %
     of its words in repeated windows. One of at least ``least_chars`` characters
-    in a known language is also rejected when a distance exceeds its limit; a
-    text without any common word of its language lies beyond the second one.
+    in a known language is also rejected when a distance exceeds its limit, or
+    when it has fewer common words than usual and is as far from the reference
+    as a text without any; how far that is depends on the language.
     Shorter documents and those of other or no language have null distances and
     are not judged by them. Null texts count as empty. A ``quality`` column of
     ``docs`` is replaced.
@@ -159,7 +162,9 @@ def judged(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lang = F.col("lang").cast("string")
     reference = references(docs.select(text.alias("text"), lang.alias("lang")), least_chars)
-    reference = F.broadcast(reference.toDF("_lang", "_reference"))
+    no_common = F.array(*[F.lit(0.0)] * N_COMMON, F.lit(1.0))
+    reference = reference.toDF("_lang", "_reference").withColumn("_farthest", _distance(no_common, F.col("_reference.words")))
+    reference = F.broadcast(reference)
     rows = docs.join(reference, (lang == F.col("_lang")) & (F.char_length(text) >= least_chars), "left")
     own = F.when(F.col("_lang").isNotNull(), _shares(text, lang))
     rows = rows.withColumns({"_counts": _counts(text), "_own": own})
@@ -168,7 +173,9 @@ def judged(
     n_words, n_repeat = F.col("_counts.words.n_words"), F.col("_counts.words.n_repeat_words")
     base_failed = (n_words < 20) | (100 * n_repeat > 30 * n_words)
     characters, words = F.col("_distances")[0], F.col("_distances")[1]
-    fits = F.coalesce((characters <= most_character_distance) & (words <= most_word_distance), F.lit(True))
+    usual = F.element_at("_own.words", -1) < F.element_at("_reference.words", -1)
+    common = usual | (words < NO_COMMON_WORDS * F.col("_farthest"))
+    fits = F.coalesce((characters <= most_character_distance) & (words <= most_word_distance) & common, F.lit(True))
     result = F.struct(
         n_words.alias("n_words"),
         F.col("_counts.words.word_chars").alias("word_chars"),
@@ -180,4 +187,4 @@ def judged(
         base_failed.alias("base_failed"),
         (~base_failed & fits).alias("kept"),
     )
-    return rows.withColumn("quality", result).drop("_counts", "_own", "_distances", "_lang", "_reference")
+    return rows.withColumn("quality", result).drop("_counts", "_own", "_distances", "_lang", "_reference", "_farthest")

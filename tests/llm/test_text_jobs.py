@@ -76,6 +76,20 @@ def test_quality_counts_and_verdicts(spark):
     assert found[105].n_dup_lines == 2
 
 
+@pytest.mark.parametrize("n_menus", [1, 20])
+def test_texts_without_common_words_are_rejected_in_every_language(spark, n_menus):
+    rng = random.Random(2)
+    other = [f"wort{chr(97 + a)}{chr(97 + b)}" for a in range(26) for b in range(20)]
+    rows = []
+    for lang, common in quality.COMMON_WORDS.items():
+        for n in range(20):
+            words = [rng.choice(common if rng.random() < 0.15 else other) for _ in range(200)]
+            rows.append((f"{lang} text {n}", " ".join(words), lang))
+        rows += [(f"{lang} menu {n}", " ".join(rng.sample(other, 200)), lang) for n in range(n_menus)]
+    found = quality.judged(spark.createDataFrame(rows, "doc_id string, text string, lang string")).collect()
+    assert {r.doc_id for r in found if r.quality.kept} == {key for key, *_ in rows if "text" in key}
+
+
 def test_mix_meets_targets_with_uneven_and_null_sources(spark):
     rows = [(n, "w " * (1 + n % 40), source) for n, source in enumerate(["a"] * 2000 + ["b"] * 300 + [None] * 300 + ["c"] * 20)]
     docs = spark.createDataFrame(rows + [(9999, None, "a")], "doc_id long, text string, source string")
