@@ -7,7 +7,8 @@ run of words ending there that also occurs in some item. A run as long as the
 window (or an item shorter than the window, whole) is contamination.
 
 A benchmark larger than ``BLOCK_CHARS`` is split over several automata by item,
-each applied to all documents, so the memory of a task stays bounded.
+each applied to all documents, so the memory of a task stays bounded. Texts are
+cut once, when the hits of all automata are known.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from .textscan import NOT_ALPHANUMERIC, Hasher, ragged, slices, text_bytes, texts
 
 WINDOW = 10
 BLOCK_CHARS = 20_000_000
+#: Column for the hit words of a text while several automata are applied.
+MARKED = "_hit_words"
 
 
 class Automaton:
@@ -189,6 +193,31 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     return together.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged)
 
 
+def _add_marked(rows: pa.RecordBatch, first: np.ndarray, hit: np.ndarray) -> None:
+    """Add the hit words that earlier automata have marked, if any."""
+    at = rows.schema.get_field_index(MARKED)
+    if at >= 0:
+        marked = rows.column(at)
+        row = np.repeat(np.arange(len(marked)), marked.value_lengths().to_numpy())
+        hit[first[row] + marked.flatten().to_numpy()] = True
+
+
+def _mark(automaton: Automaton, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the positions of all words hit so far; texts stay as they are."""
+    hasher = Hasher()
+    for batch in batches:
+        column = texts(batch, "text")
+        for low, high in slices(column):
+            rows = batch.slice(low, high - low)
+            words, hit, _ = _matches(automaton, hasher, column[low:high])
+            _add_marked(rows, words.first, hit)
+            places = np.flatnonzero(hit)
+            within = places - words.first[np.searchsorted(words.first, places, side="right") - 1]
+            marked = ragged(within, np.searchsorted(places, words.first), pa.int64())
+            kept = [name for name in rows.schema.names if name != MARKED]
+            yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in kept), marked], [*kept, MARKED])
+
+
 def _cut(automaton: Automaton, most: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for batch in batches:
@@ -196,12 +225,15 @@ def _cut(automaton: Automaton, most: float, batches: Iterator[pa.RecordBatch]) -
         column = texts(batch, "text")
         for low, high in slices(column):
             part = column[low:high]
-            words, hit, items = _matches(automaton, hasher, part)
+            words, hit, _ = _matches(automaton, hasher, part)
             rows = batch.slice(low, high - low)
-            if items:
+            _add_marked(rows, words.first, hit)
+            if MARKED in rows.schema.names:
+                rows = rows.drop_columns([MARKED])
+            if hit.any():
                 data, bounds = text_bytes(part)
                 new, keep = rows.column(place).to_pylist(), np.ones(len(rows), bool)
-                for row in items:
+                for row in np.unique(np.searchsorted(words.first, np.flatnonzero(hit), side="right") - 1).tolist():
                     span = slice(words.first[row], words.first[row + 1])
                     keep[row] = hit[span].mean() <= most
                     new[row] = _without(data, bounds[row : row + 2], words.start[span], words.end[span], hit[span])
@@ -222,6 +254,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
 
     All columns stay; documents without a hit are unchanged, null texts included.
     """
-    for automaton in _automata(benchmark, window):
-        docs = docs.mapInArrow(partial(_cut, automaton, most), docs.schema)
-    return docs
+    schema = docs.schema
+    marked = StructType([*schema.fields, StructField(MARKED, ArrayType(LongType()))])
+    first, *others = _automata(benchmark, window)
+    for automaton in others:
+        docs = docs.mapInArrow(partial(_mark, automaton), marked)
+    return docs.mapInArrow(partial(_cut, first, most), schema)

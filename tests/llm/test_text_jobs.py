@@ -55,6 +55,23 @@ def test_decontamination_cuts_passages_and_leaves_clean_texts(spark):
     assert left == {1: f"{long}. ; {long}", 3: long, 4: None}
 
 
+def test_decontamination_is_the_same_with_several_automata(spark, monkeypatch):
+    rng = random.Random(4)
+    items = [[f"w{rng.randrange(500)}" for _ in range(14)] for _ in range(12)]
+    docs = []
+    for n in range(60):
+        words = []
+        for item in rng.sample(items, 3):
+            words += [*item[: rng.choice([8, 12, 14])], *(f"own{rng.randrange(99)}" for _ in range(rng.choice([0, 5, 15])))]
+        docs.append((n, " ".join(words)))
+    docs = spark.createDataFrame([*docs, (99, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    once = sorted(map(tuple, decontamination.decontaminate(docs, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 200)
+    assert 1 < len(once) < 61
+    assert sorted(map(tuple, decontamination.decontaminate(docs, benchmark).collect())) == once
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(1)
     usual = [*quality.COMMON_WORDS["en"], *(f"word{chr(97 + k)}" for k in range(20))]
