@@ -6,10 +6,12 @@ Every job takes ``(spark, data_dir)``, reads whole tables from
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat_format, decontamination, html_extraction, line_dedup, mixing, passage_dedup, quality, secret_scan, url_filter
+from . import chat_format, decontamination, html_extraction, line_dedup, mixing, passage_dedup, quality, secret_scan, token_counts, url_filter
 from . import near_duplicates as near
 
 
@@ -121,3 +123,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of 50 words or more that an earlier document has as well."""
     return passage_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None, limit: int = 2048) -> DataFrame:
+    """Every document's tokens, and whether they exceed a context of ``limit`` tokens.
+
+    ``vocabulary`` is a file's path; by default it is ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = token_counts.token_counts(_table(spark, data_dir, "documents"), vocabulary)
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
