@@ -33,7 +33,7 @@ PANEL = 16
 LISTED_IDS = 10_000
 
 _NODE = (
-    "depth int, conv_id long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, "
+    "depth long, conv_id long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, "
     "ends_sha256 string, key binary, parent_key binary"
 )
 _EDGE = "shard int, low array<long>, low_sizes array<long>, high array<long>, high_sizes array<long>"
@@ -282,7 +282,7 @@ def prefix_trie(conversations: DataFrame, shard_turns: int = SHARD_TURNS) -> Dat
 
     before = Window.orderBy("shard")
     edges = found.where("depth = 0").select(F.lag("high").over(before).alias("before"), "low", "low_sizes").where("before IS NOT NULL")
-    twice = edges.mapInArrow(_twice_counted, "depth int, key binary, n_children long, n_leaves long, saved_tokens long")
+    twice = edges.mapInArrow(_twice_counted, "depth long, key binary, n_children long, n_leaves long, saved_tokens long")
     parts = found.where("key IS NOT NULL").unionByName(twice, allowMissingColumns=True)
     shared = parts.groupBy("key", "depth").agg(
         F.min("conv_id").alias("conv_id"),
