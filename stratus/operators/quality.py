@@ -159,6 +159,12 @@ def check_fact_table(facts: DataFrame, locations: DataFrame) -> None:
     _require_clean(table_violations("weather_observation", facts, locations))
 
 
+def check_required(facts: DataFrame) -> None:
+    """Refuse a fact table with a NULL in a required column."""
+    table = "weather_observation"
+    require_none(not_null_violations({table: facts}, {table: REQUIRED_COLUMNS[table]}), "required value missing", "null_rows")
+
+
 def check_location_table(locations: DataFrame) -> None:
     """Refuse a location table with a NULL required value or a repeated id or coordinate pair."""
     _require_clean(table_violations("weather_location", locations))

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import coverage, joins, locations as loc_ops, mart, quality
-from stratus.session import run_dir, run_time, shared_dir, use_utc
+from stratus.operators import appends, coverage, joins, locations as loc_ops, mart, quality
+from stratus.session import run_dir, run_time, shared_dir, stored, use_utc
 from stratus.sinks import csv_export, tables as sink
 from stratus import schemas
 from stratus.functions import keys
@@ -79,7 +79,7 @@ def ingest_responses(
     quarantine_path = f"{out_dir}/quarantine"
     facts_path = facts_path or f"{out_dir}/weather_observation"
     new_locations = upsert_locations(stored_locations, seed, locations_path, when)
-    classified = payloads.classify(responses, new_locations)
+    classified = payloads.stored_classified(responses, new_locations)
     classified.where(F.col("reason").isNotNull()).select(
         "response_id", "request_id", "location_id", "start_date", "end_date", "attempt", "fetched_at", "http_status", "reason"
     ).write.mode("overwrite").parquet(quarantine_path)
@@ -105,7 +105,7 @@ def merge_responses(
     """
     spark = responses.sparkSession
     sink.prepare_writes(spark)
-    classified = payloads.classify(responses, stored_locations)
+    classified = payloads.stored_classified(responses, stored_locations)
     classified.where(F.col("reason").isNotNull()).select("response_id", "request_id", "location_id", "fetched_at", "reason").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/quarantine")
@@ -149,25 +149,17 @@ def reload_staged(
     nothing deduplicated. A folder without files is refused unless
     ``allow_empty``. Rerunning after a stop rebuilds the same table.
     """
-    spark = lines.sparkSession
-    sink.prepare_writes(spark)
-    shared_dir(spark)
+    sink.prepare_writes(lines.sparkSession)
     facts_path = facts_path or f"{out_dir}/weather_observation"
     rejected_path = f"{out_dir}/rejected_files"
-    report = staged_csv.file_report(lines, stored_locations).checkpoint(eager=True)
-    if report.limit(1).count() == 0 and not allow_empty:
+    report = stored(staged_csv.file_report(lines, stored_locations), "staged-files")
+    if report.isEmpty() and not allow_empty:
         raise EmptyFolder("no staged files to load")
     report.where(~F.col("valid")).write.mode("overwrite").parquet(rejected_path)
     valid = report.where(F.col("valid")).select("folder", "file_name")
     rows = staged_csv.typed_rows(lines.join(valid, ["folder", "file_name"], "left_semi"), _now(at))
-    staged = rows.checkpoint(eager=True)
-    quality.require_none(
-        quality.not_null_violations({"weather_observation": staged}, {"weather_observation": quality.REQUIRED_COLUMNS["weather_observation"]}),
-        "required value missing",
-        "null_rows",
-    )
-    sink.write_fact_table(staged, facts_path)
-    return ReloadResult(facts_path, rejected_path, staged.count())
+    n_rows = sink.publish_checked(rows, facts_path, quality.check_required, allow_empty=True)
+    return ReloadResult(facts_path, rejected_path, n_rows)
 
 
 class AppendRefused(RuntimeError):
@@ -223,6 +215,36 @@ def append_staged_file(
     return new_rows.count()
 
 
+def append_staged_files(
+    lines: DataFrame, stored_locations: DataFrame, facts_path: str, out_dir: str, at: dt.datetime | None = None
+) -> DataFrame:
+    """Append staged files to the fact table at ``facts_path``, in order of folder and file name, each all or nothing.
+
+    A file is refused, and changes nothing, if it is invalid or if an id or a
+    location-hour repeats within it or is in the table by then, from earlier
+    files too. Every file is validated before any is written, and all accepted
+    rows are written at once. Appending the same files again is refused.
+
+    Returns (folder, file_name, appended, reason) per file, also written to
+    ``out_dir/appended_files``.
+    """
+    spark = lines.sparkSession
+    sink.prepare_writes(spark)
+    file = ["folder", "file_name"]
+    report = stored(staged_csv.file_report(lines, stored_locations), "staged-files")
+    valid = report.where("valid").select(*file)
+    rows = stored(staged_csv.typed_rows(lines.join(valid, file, "left_semi"), _now(at), carry=file), "staged-rows")
+    refused = appends.refused_files(rows, sink.read_fact_table(spark, facts_path))
+    report = report.select(*file, F.col("reason").alias("_invalid")).join(refused, file, "left")
+    report = report.select(*file, F.coalesce("_invalid", "reason").alias("reason"))
+    report = report.select(*file, F.col("reason").isNull().alias("appended"), "reason")
+    report.write.parquet(f"{out_dir}/appended_files")
+    report = spark.read.schema(report.schema).parquet(f"{out_dir}/appended_files")
+    accepted = rows.join(report.where("appended"), file, "left_semi").select(*schemas.OBSERVATION.fieldNames())
+    sink.write_fact_table(accepted, facts_path, mode="append")
+    return report
+
+
 def export_city_years(full: DataFrame, target: str) -> DataFrame:
     """Write CSV slices per city slug and year to ``target`` and return them read back."""
     spark = full.sparkSession

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -47,6 +47,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/stratus/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    That cuts lineage, survives the loss of an executor, and gives Catalyst the
+    true size. The folder is removed when the Spark application ends.
+    """
+    spark = df.sparkSession
+    folder = run_dir(spark, name)
+    df.write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def run_time() -> dt.datetime:
     """The current time as an aware UTC datetime, used as a run's load time.
 

@@ -10,6 +10,8 @@ read as 3; ``3.5`` makes the file invalid.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,51 +100,41 @@ def file_report(lines: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per file: ``valid``, the first ``reason`` that applies and the count of data lines.
 
     The header is checked first; otherwise the reason is that of the first
-    invalid data line in line order.
+    invalid data line in line order. A line that is both malformed and of an
+    unknown location reports its format problem.
+
+    The lines are read once. They are combined per file and location id before
+    they meet the location table, which leaves a handful of rows per file.
     """
-    data = split_lines(lines).select(
+    is_data = F.col("line_number") > 1
+    location = F.get("_fields", F.lit(schemas.STAGED_CSV_COLUMNS.index("location_id")))
+    told = lambda number, rank, reason: F.struct(number.alias("line"), F.lit(rank).alias("rank"), reason.alias("reason"))
+    rows = lines.withColumn("_fields", F.split("line", ",", -1)).select(
         "folder",
         "file_name",
-        "line_number",
-        _field(schemas.STAGED_CSV_COLUMNS.index("location_id")).alias("_loc"),
-        line_reason().alias("_reason"),
-    )
-    line_side = data.groupBy("folder", "file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.min(F.when(F.col("_reason").isNotNull(), F.col("line_number"))).alias("_bad_line"),
-        F.min_by("_reason", F.when(F.col("_reason").isNotNull(), F.col("line_number"))).alias("_bad_reason"),
-    )
-    # Locations are checked per file and location id (a file holds one location),
-    # so only a handful of rows per file meet the location table.
-    known = locations.select(F.col("id").alias("_known_id")).distinct()
-    file_locations = data.groupBy("folder", "file_name", "_loc").agg(F.min("line_number").alias("_first_line"))
-    unknown = (
-        file_locations.join(known, F.col("_loc") == F.col("_known_id"), "left_anti")
-        .groupBy("folder", "file_name")
-        .agg(F.min("_first_line").alias("_unknown_line"))
+        F.when(is_data, location).alias("_loc"),
+        F.when(is_data, F.col("line_number")).alias("_number"),
+        F.when(is_data, line_reason()).alias("_reason"),
+        (~is_data & (F.col("line") == HEADER)).alias("_header"),
     )
-    headers = (
-        lines.groupBy("folder", "file_name")
-        .agg(F.max(F.when(F.col("line_number") == 1, F.col("line") == F.lit(HEADER))).alias("_header_ok"))
+    parts = rows.groupBy("folder", "file_name", "_loc").agg(
+        F.count("_number").alias("_lines"),
+        F.min("_number").alias("_first"),
+        F.min(F.when(F.col("_reason").isNotNull(), told(F.col("_number"), 0, F.col("_reason")))).alias("_bad"),
+        F.bool_or("_header").alias("_header"),
     )
-    report = headers.join(line_side, ["folder", "file_name"], "left").join(unknown, ["folder", "file_name"], "left")
-    # The first invalid line decides; a line that is both malformed and unknown reports its format problem.
-    unknown_first = F.col("_unknown_line").isNotNull() & (
-        F.col("_bad_line").isNull() | (F.col("_unknown_line") < F.col("_bad_line"))
-    )
-    line_reason_col = F.when(unknown_first, F.lit("unknown_location")).otherwise(F.col("_bad_reason"))
-    reason = F.when(~F.coalesce(F.col("_header_ok"), F.lit(False)), F.lit("bad_header")).otherwise(line_reason_col)
-    return report.select(
-        "folder",
-        "file_name",
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-        F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
+    known = locations.select(F.col("id").alias("_known")).distinct()
+    parts = parts.join(known, F.col("_loc") == F.col("_known"), "left")
+    unknown = F.when(F.col("_known").isNull() & F.col("_first").isNotNull(), told(F.col("_first"), 1, F.lit("unknown_location")))
+    files = parts.groupBy("folder", "file_name").agg(
+        F.bool_or("_header").alias("_header"), F.min(F.least("_bad", unknown)).alias("_bad"), F.sum("_lines").alias("data_lines")
     )
+    reason = F.when(~F.col("_header"), F.lit("bad_header")).otherwise(F.col("_bad.reason"))
+    return files.select("folder", "file_name", reason.isNull().alias("valid"), reason.alias("reason"), "data_lines")
 
 
-def typed_rows(lines: DataFrame, loaded_at: Column) -> DataFrame:
-    """Fact-table rows of split data lines: fields typed by name, empty text as NULL, texts kept as written."""
+def typed_rows(lines: DataFrame, loaded_at: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """Fact-table rows of data lines, after the columns to ``carry``: typed by name, empty text as NULL, texts kept as written."""
     idx = {name: i for i, name in enumerate(schemas.STAGED_CSV_COLUMNS)}
 
     def text(name: str) -> Column:
@@ -151,6 +143,7 @@ def typed_rows(lines: DataFrame, loaded_at: Column) -> DataFrame:
 
     code = text("weather_code").cast("decimal(20,6)").cast("int")
     return split_lines(lines).select(
+        *carry,
         text("id").alias("id"),
         text("location_id").alias("location_id"),
         F.try_to_timestamp(_field(idx["observed_at"]), F.lit(TIME_FORMAT)).alias("observed_at"),

@@ -467,6 +467,14 @@ def test_flattening_uneven_arrays_fails_however_it_is_read(spark, read):
         read(payloads.hourly_flatten(answers))
 
 
+@pytest.mark.parametrize("extra, reason", [([0.1, 0.2], "ragged_arrays"), ([0.1, 0.2, 0.3], None), ("no array", None)])
+def test_arrays_without_a_column_count_for_the_length_check(spark, locations, extra, reason):
+    answer = json.loads(body())
+    answer["hourly"]["precipitation"] = extra
+    answers = spark.createDataFrame([response(1, text=json.dumps(answer))], schemas.API_RESPONSE)
+    assert [r.reason for r in payloads.classify(answers, locations).collect()] == [reason]
+
+
 def test_failed_write_keeps_the_old_fact_table(spark, staged, locations):
     from stratus.sinks.tables import publish_fact_table, write_fact_table
 
