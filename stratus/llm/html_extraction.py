@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from html.parser import HTMLParser
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,10 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head noscript script style svg template title".split())
-#: An opening tag ends an open one of its group inside the same container.
-IMPLIED_END = {t: frozenset(g.split()) for g in ("p", "li", "dt dd", "tr", "td th", "option") for t in g.split()}
 CONTAINERS = frozenset("article aside body div dl fieldset footer form header main nav ol section table ul".split())
+#: The open tags inside the same container that an opening tag ends.
+ENDED_BY = {container: frozenset(["p"]) for container in CONTAINERS} | {"body": frozenset(["p", "head"])}
+ENDED_BY |= {tag: frozenset(group.split()) for group in ("p", "li", "dt dd", "tr", "td th", "option") for tag in group.split()}
 
 #: Containers with and without main text, as tags with class words.
 ARTICLE = (
@@ -61,48 +64,58 @@ OTHER = {
 LEAVES = ("p", "p", "p", "p b", "h1", "h2", "h3", "li", "blockquote p", "p a", "pre", "div")
 
 
-def _path_words(tag: str, names: str) -> tuple[str, ...]:
-    return (tag, *("." + word for word in re.findall("[a-z]+", names.lower())))
+def _bits(tag: str, names: str) -> int:
+    """A tag's hashed features, one bit each: its name and its class and id words; the last bit marks links."""
+    words = [tag, *("." + word for word in re.findall("[a-z]+", names.lower()))]
+    return reduce(or_, (1 << zlib.crc32(word.encode()) % PATH_SIZE for word in words), (tag == "a") << PATH_SIZE)
 
 
 class _Blocks(HTMLParser):
-    """Collects (path words, text) of every leaf block."""
+    """Collects (path features, text) of every leaf block.
+
+    Every open tag holds the features of its whole path, so a block costs the
+    same however deep it lies.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, int]] = []
+        self.n_open: Counter[str] = Counter()
         self.unseen = 0
-        self.path: list[tuple[str, ...]] = []
+        self.path: int | None = None
         self.parts: list[str] = []
-        self.blocks: list[tuple[list[tuple[str, ...]], str]] = []
+        self.blocks: list[tuple[int, str]] = []
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
 
     def flush(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((self.path, text))
-        self.parts, self.path = [], []
+            self.blocks.append((self.path or 0, text))
+        self.parts, self.path = [], None
 
     def _pop(self, at: int) -> None:
-        self.unseen -= sum(tag in UNSEEN for tag, _ in self.open[at:])
+        for tag, _ in self.open[at:]:
+            self.unseen -= tag in UNSEEN
+            self.n_open[tag] -= 1
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.flush()
-            for at in range(len(self.open) - 1, -1, -1):
-                other = self.open[at][0]
-                if other in IMPLIED_END.get(tag, ()) or (other == "p" and tag in CONTAINERS) or other == "head" and tag == "body":
+            ended = ENDED_BY.get(tag, ())
+            for at in range(len(self.open) - 1, -1, -1) if any(self.n_open[other] for other in ended) else ():
+                if self.open[at][0] in ended:
                     self._pop(at)
                     break
-                if other in CONTAINERS:
+                if self.open[at][0] in CONTAINERS:
                     break
         elif tag in ("br", "img"):
             self.parts.append(" ")
         if tag not in VOID:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            self.open.append((tag, _path_words(tag, names)))
+            self.open.append((tag, _bits(tag, names) | (self.open[-1][1] if self.open else 0)))
+            self.n_open[tag] += 1
             self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -113,7 +126,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if self.n_open[tag] else ():
             if self.open[at][0] == tag:
                 self._pop(at)
                 break
@@ -122,12 +135,12 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
-            if not self.path and not data.isspace():
-                self.path = [words for _, words in self.open]
+            if self.path is None and not data.isspace():
+                self.path = self.open[-1][1] if self.open else 0
             self.parts.append(data)
 
 
-def blocks(html: str) -> list[tuple[list[tuple[str, ...]], str]]:
+def blocks(html: str) -> list[tuple[int, str]]:
     """Leaf blocks in page order, with character references decoded and white space reduced."""
     parser = _Blocks()
     parser.feed(html)
@@ -136,16 +149,17 @@ def blocks(html: str) -> list[tuple[list[tuple[str, ...]], str]]:
     return parser.blocks
 
 
-def _vectors(page: list[tuple[list[tuple[str, ...]], str]]) -> np.ndarray:
+def _vectors(page: list[tuple[int, str]]) -> np.ndarray:
     out = np.zeros((len(page), PATH_SIZE + WORD_SIZE + 2), np.float32)
-    for row, (path, text) in zip(out, page):
-        for words in path:
-            for word in words:
-                row[zlib.crc32(word.encode()) % PATH_SIZE] = 1
+    size = PATH_SIZE // 8 + 1
+    paths = np.frombuffer(b"".join(path.to_bytes(size, "little") for path, _ in page), np.uint8).reshape(-1, size)
+    paths = np.unpackbits(paths, axis=1, bitorder="little")
+    out[:, :PATH_SIZE], out[:, -1] = paths[:, :PATH_SIZE], paths[:, PATH_SIZE]
+    for row, (_, text) in zip(out, page):
         words = text.lower().encode("utf-8", "replace").split()
         hashed = np.bincount([zlib.crc32(word) % WORD_SIZE for word in words], minlength=WORD_SIZE)
         row[PATH_SIZE:-2] = hashed / len(words)
-        row[-2:] = np.log1p(len(words)) / 5, any(words[0] == "a" for words in path)
+        row[-2] = np.log1p(len(words)) / 5
     return out
 
 
@@ -157,8 +171,9 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def _path(*containers: str) -> list[tuple[str, ...]]:
-    return [_path_words(tag, names) for part in containers for tag, _, names in (p.partition(".") for p in part.split())]
+def _path(*containers: str) -> int:
+    tags = (tag.partition(".") for part in containers for tag in part.split())
+    return reduce(or_, (_bits(tag, names) for tag, _, names in tags))
 
 
 def laid_out(sample: list[str], seed: int, pages: int) -> list[tuple[list, list[int]]]:
@@ -230,10 +245,10 @@ def _extract(model: BiLstm, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def sample_texts(pages: DataFrame, most: int = TRAINING_PAGES) -> list[str]:
-    """Block texts of at most ``most`` pages; only these pages' html reaches the Spark driver."""
+    """Block texts of at most ``most`` different pages; only these pages' html reaches the Spark driver."""
     keys = pages.select("html", F.xxhash64("html").alias("key")).where("html is not null")
-    last = keys.select("key").orderBy("key").limit(most).agg(F.max("key")).first()[0]
-    rows = keys.where(F.col("key") <= last).select("html").limit(most).collect() if last is not None else []
+    last = keys.select("key").distinct().orderBy("key").limit(most).agg(F.max("key")).first()[0]
+    rows = keys.where(F.col("key") <= last).select("html").distinct().collect() if last is not None else []
     return [text for row in rows for _, text in blocks(row.html)]
 
 

@@ -48,7 +48,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighing 1, 2, 3 in turn, takes from every document."""
     docs = _table(spark, data_dir, "documents")
-    return mixing.queued(docs, mixing.repeating_weights(docs))
+    return mixing.queued(docs, mixing.repeating_weights(docs)).drop("times")
 
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:

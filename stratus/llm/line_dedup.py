@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .columns import unused
 from .storage import stored
 from .textscan import WHITE_SPACE, Hasher, constants, mixed, ragged, runs, slices, text_bytes, texts
 
@@ -28,8 +29,11 @@ LEAST_WORDS = 8
 _NEW_LINE = np.arange(256) == 10
 
 
-def _run_keys(lines: np.ndarray, words: np.ndarray, first: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the shortest runs of ``least_words`` words from every line on and up to every line, and where each text's start."""
+def _run_keys(lines: np.ndarray, words: np.ndarray, first: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """The shortest runs of ``least_words`` words from every line on and up to every line.
+
+    Returns their hashes, their first and last-plus-one lines, and where the runs of each text start.
+    """
     total = np.concatenate([[0], np.cumsum(words)])
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     at = np.arange(len(lines))
@@ -42,7 +46,7 @@ def _run_keys(lines: np.ndarray, words: np.ndarray, first: np.ndarray, least_wor
         inside = np.flatnonzero(start + k < end)
         keys[inside] += lines[start[inside] + k] * weight
     order = np.argsort(start, kind="stable")
-    return mixed(keys[order]), np.searchsorted(start[order], first)
+    return mixed(keys[order]), start[order], end[order], np.searchsorted(start[order], first)
 
 
 def _scan_lines(least_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,15 +62,18 @@ def _scan_lines(least_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             start, end, words = start[filled], end[filled], words[filled]
             first = np.searchsorted(start, bounds)
             lines = hasher.spans(data, start, end, fold=False)
-            keys, first_key = _run_keys(lines, words, first, least_words)
+            keys, opening, closing, first_key = _run_keys(lines, words, first, least_words)
+            before = np.repeat(first[:-1], np.diff(first_key))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0)[low:high],
                     ragged(lines.view(np.int64), first, pa.int64()),
                     ragged(words.astype(np.int32), first, pa.int32()),
                     ragged(keys.view(np.int64), first_key, pa.int64()),
+                    ragged((opening - before).astype(np.int32), first_key, pa.int32()),
+                    ragged((closing - before).astype(np.int32), first_key, pa.int32()),
                 ],
-                ["doc_id", "lines", "words", "runs"],
+                ["doc_id", "lines", "words", "runs", "opens", "closes"],
             )
 
 
@@ -161,10 +168,10 @@ def common_lines(old: list[int], new: list[int], words: list[int], least_words:
 def _align(least_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, found = [], []
-        for doc, old, new, words in zip(*(column.to_pylist() for column in batch.columns)):
+        for doc, skipped, old, new, words in zip(*(column.to_pylist() for column in batch.columns)):
             lines = common_lines(old, new, words, least_words)
             ids += [doc] * len(lines)
-            found += lines
+            found += [skipped + line for line in lines]
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.int32())], ["doc_id", "line"])
 
 
@@ -176,21 +183,34 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     earlier document (smaller ``doc_id``) has as well. ``doc_id`` must be unique.
     """
     needed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    kind = "doc_id long, lines array<long>, words array<int>, runs array<long>"
+    kind = "doc_id long, lines array<long>, words array<int>, runs array<long>, opens array<int>, closes array<int>"
     lines = stored(needed.mapInArrow(partial(_scan_lines, least_words), kind), "lines")
-    single = lines.select("doc_id", F.explode(F.array_distinct("runs")).alias("run"))
-    first = single.groupBy("run").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = single.join(first, "run").where("source < doc_id").select("doc_id", "source").distinct()
+    runs = lines.select("doc_id", F.inline(F.arrays_zip("runs", "opens", "closes"))).withColumnRenamed("runs", "run")
+    place = F.struct("doc_id", "opens", "closes")
+    first = runs.groupBy("run").agg(F.min(place).alias("old"), F.max("doc_id").alias("last")).where("old.doc_id < last").drop("last")
+    shared = runs.join(stored(first, "shared-runs"), "run").where("old.doc_id < doc_id")
+
+    # A pair only needs the lines from its first to its last shared run.
+    pairs = shared.groupBy("doc_id", F.col("old.doc_id").alias("source")).agg(
+        F.min("opens").alias("opens"), F.max("closes").alias("closes"), F.min("old.opens").alias("old_opens"), F.max("old.closes").alias("old_closes")
+    )
     pairs = stored(pairs, "line-pairs")
-    sides = pairs.join(lines.drop("runs"), "doc_id").join(lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("old")), "source")
-    found = sides.select("doc_id", "old", "lines", "words").mapInArrow(partial(_align, least_words), "doc_id long, line int")
+    part = lambda column, opens, closes: F.slice(column, F.col(opens) + 1, F.col(closes) - F.col(opens))
+    new = lines.select("doc_id", F.col("lines").alias("new"), F.col("words").alias("new_words"))
+    sides = pairs.join(new, "doc_id").select(
+        "doc_id", "source", "opens", "old_opens", "old_closes",
+        part("new", "opens", "closes").alias("new"), part("new_words", "opens", "closes").alias("words"),
+    )
+    sides = sides.join(lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("old")), "source")
+    sides = sides.select("doc_id", "opens", part("old", "old_opens", "old_closes").alias("old"), "new", "words")
+    found = sides.mapInArrow(partial(_align, least_words), "doc_id long, line int")
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
-def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _delete(gone_lines: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         place = batch.schema.get_field_index("text")
-        marked = batch.schema.get_field_index("_lines")
+        marked = batch.schema.get_field_index(gone_lines)
         new, keep = [], []
         for text, lines in zip(batch.column(place).to_pylist(), batch.column(marked).to_pylist()):
             left = True
@@ -215,6 +235,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     dropped; other documents keep their blank lines. Null and empty texts pass
     unchanged.
     """
-    found = repeated_lines(docs, least_words).select(F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines"))
-    marked = docs.join(found, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
-    return marked.mapInArrow(_delete, docs.schema)
+    key, gone = unused(docs, "key"), unused(docs, "gone_lines")
+    found = repeated_lines(docs, least_words).toDF(key, gone)
+    marked = docs.join(found, F.col("doc_id") == F.col(key), "left").drop(key)
+    return marked.mapInArrow(partial(_delete, gone), docs.schema)

@@ -260,7 +260,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     keys = classes.select(F.col("first").alias("doc"), F.posexplode(_index_keys(F.col("signature"))).alias("index", "key"))
     hubs = keys.groupBy("key").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(keys.join(hubs, "key"), "shared-keys")
+    shared = stored(keys.join(stored(hubs, "hubs"), "key"), "shared-keys")
     near = _confirmed(shared.select("a", F.col("doc").alias("b")).where("a < b").distinct(), docs, percent)
     near = stored(near, "near-links")
 

@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .columns import unused
+
 #: The most common words of each known language.
 COMMON_WORDS = {
     "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist", "nicht", "ein"),
@@ -147,8 +149,9 @@ def judged(
     least_chars: int = 500,
     most_character_distance: float = 0.3,
     most_word_distance: float = 0.29,
+    name: str = "quality",
 ) -> DataFrame:
-    """``docs`` with a struct column ``quality``: counts, both distances, ``base_failed`` and ``kept``.
+    """``docs`` with a struct column ``name``: counts, both distances, ``base_failed`` and ``kept``.
 
     A document fails the plain rules with fewer than 20 words or with over 30 %
     of its words in repeated windows. One of at least ``least_chars`` characters
@@ -156,12 +159,13 @@ def judged(
     when it has fewer common words than usual and is as far from the reference
     as a text without any; how far that is depends on the language.
     Shorter documents and those of other or no language have null distances and
-    are not judged by them. Null texts count as empty. A ``quality`` column of
-    ``docs`` is replaced.
+    are not judged by them. Null texts count as empty. All columns of ``docs``
+    stay as they are; none may be called ``name``.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lang = F.col("lang").cast("string")
-    reference = references(docs.select(text.alias("text"), lang.alias("lang")), least_chars)
+    needed = [F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("lang").cast("string").alias("lang")]
+    reference = references(docs.select(*needed), least_chars)
+    docs = docs.select(F.struct("*").alias("row"), *needed)
+    text, lang = F.col("text"), F.col("lang")
     no_common = F.array(*[F.lit(0.0)] * N_COMMON, F.lit(1.0))
     reference = reference.toDF("_lang", "_reference").withColumn("_farthest", _distance(no_common, F.col("_reference.words")))
     reference = F.broadcast(reference)
@@ -187,4 +191,10 @@ def judged(
         base_failed.alias("base_failed"),
         (~base_failed & fits).alias("kept"),
     )
-    return rows.withColumn("quality", result).drop("_counts", "_own", "_distances", "_lang", "_reference", "_farthest")
+    return rows.select("row.*", result.alias(name))
+
+
+def without_rejected(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with their columns."""
+    verdict = unused(docs, "quality")
+    return judged(docs, name=verdict).where(F.col(verdict)["kept"]).drop(verdict)

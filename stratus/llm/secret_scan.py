@@ -8,7 +8,7 @@ that many owners share is a copied example.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
@@ -23,39 +23,44 @@ PATTERNS = {
     "access": ("AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": ("[0-9a-f]{24,}", 0, 24),
 }
+LEAST_CANDIDATE = 20
 #: Long tokens with a digit, a small and a capital letter.
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Z0-9+/_=-]*[a-z])(?=[a-z0-9+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{20,}"
 _SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
 
-def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """All matches with their place in code points, from the texts between them."""
+def _matches(text: Column, kind: str, rank: int, pattern: str, group: int) -> Column:
+    """All matches in order: what is measured of them, their length and that of the text before each since the last one."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    parts = F.struct(F.split(text, pattern).alias("gaps"), found.alias("found"), measured.alias("measured"))
 
-    def placed(parts: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    def told(parts: Column) -> Column:
+        gaps = F.slice(parts["gaps"], F.lit(1), F.size(parts["found"]))
+        zipped = F.arrays_zip(gaps.alias("gap"), parts["found"].alias("found"), parts["measured"].alias("measured"))
+        return F.transform(
+            zipped,
+            lambda m, at: F.struct(
+                F.lit(rank).alias("rank"),
+                F.lit(kind).alias("kind"),
+                at.alias("at"),
+                F.char_length(m["gap"]).alias("gap"),
+                F.char_length(m["found"]).alias("length"),
+                m["measured"].alias("value"),
+            ),
+        )
 
-        def step(state: Column, part: Column) -> Column:
-            begin = state["at"] + F.char_length(part["gap"])
-            end = begin + F.char_length(part["found"])
-            span = F.struct(
-                begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
-                part["measured"].alias("value"),
-            )
-            long = F.char_length(part["measured"]) >= least
-            spans = F.when(long, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-            return F.struct(end.alias("at"), spans.cast(f"array<{_SPAN}>").alias("spans"))
+    none = F.array().cast("array<struct<rank:int,kind:string,at:int,gap:int,length:int,value:string>>")
+    return F.when(text.rlike(pattern), F.transform(F.array(parts), told)[0]).otherwise(none)
 
-        return F.aggregate(parts, start, step, lambda s: s["spans"])
 
-    def parts(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(matches))
-        zipped = F.arrays_zip(gaps.alias("gap"), matches.alias("found"), measured.alias("measured"))
-        return F.transform(F.array(zipped), placed)[0]
-
-    spans = F.transform(F.array(found), parts)[0]
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+def _placed(found: DataFrame) -> DataFrame:
+    """One row per match of enough length with its ``span``; places are running sums over a text's matches."""
+    each = found.select("row", "repository", "owner", F.explode("matches").alias("match")).select("*", "match.*").drop("match")
+    upto = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "rank").orderBy("at")).cast("int")
+    least = F.element_at(F.array(*[F.lit(n) for *_, n in PATTERNS.values()], F.lit(LEAST_CANDIDATE)), F.col("rank") + 1)
+    span = F.struct((upto - F.col("length")).alias("start"), "rank", "kind", upto.alias("end"), "value")
+    return each.select("row", "repository", "owner", "rank", span.alias("span"), (F.char_length("value") >= least).alias("long")).where("long")
 
 
 def secrets(docs: DataFrame, repository: str, owner: str, most_owners: int = 1, most_repositories: int = 3) -> DataFrame:
@@ -64,25 +69,41 @@ def secrets(docs: DataFrame, repository: str, owner: str, most_owners: int = 1,
     Spans are arrays of (start, rank, kind, end, value), in order; places count
     code points. ``repository`` and ``owner`` name columns of ``docs``; null is
     a value of its own. A candidate is live if at most ``most_owners`` owners and
-    ``most_repositories`` repositories have it. Null texts have no spans.
+    ``most_repositories`` repositories have it, and no span of the patterns
+    overlaps it. Null texts have no spans. Work grows with the length of a text,
+    however many matches it has; ``doc_id`` may be null or repeat.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    base = F.concat(*[_spans(text, kind, rank, *p) for rank, (kind, p) in enumerate(PATTERNS.items())])
-    others = _spans(text, "live", len(PATTERNS), CANDIDATE, 0, 20)
+    kinds = [(kind, pattern, group) for kind, (pattern, group, _) in PATTERNS.items()] + [("live", CANDIDATE, 0)]
+    matches = F.concat(*[_matches(text, kind, rank, pattern, group) for rank, (kind, pattern, group) in enumerate(kinds)])
     name = lambda column: F.xxhash64(F.col(column), F.col(column).isNull())
-    found = stored(
-        docs.select(
-            "doc_id", name(repository).alias("repository"), name(owner).alias("owner"), base.alias("base"), others.alias("others")
-        ),
-        "secrets",
+    found = docs.select(
+        "doc_id",
+        F.monotonically_increasing_id().alias("row"),
+        name(repository).alias("repository"),
+        name(owner).alias("owner"),
+        matches.alias("matches"),
     )
-    inside = lambda span: F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    apart = found.withColumn("others", F.filter("others", lambda span: ~inside(span)))
-    each = apart.select("doc_id", "repository", "owner", F.explode("others").alias("span"))
-    each = each.withColumn("hash", F.sha2("span.value", 256))
+    found = stored(found, "secrets")
+    spans = stored(_placed(found.where(F.size("matches") > 0)), "secret-spans")
+
+    # A candidate is apart from all other spans if those that start before it end by then, and the next one starts after it.
+    is_base = F.col("rank") < len(PATTERNS)
+    ahead = Window.partitionBy("row").orderBy("span.start", "rank")
+    behind = Window.partitionBy("row").orderBy(F.desc("span.start"), F.desc("rank"))
+    ended = F.coalesce(F.max(F.when(is_base, F.col("span.end"))).over(ahead) <= F.col("span.start"), F.lit(True))
+    free = F.coalesce(F.min(F.when(is_base, F.col("span.start"))).over(behind) >= F.col("span.end"), F.lit(True))
+    candidates = spans.withColumns({"ended": ended, "free": free}).where(~is_base & F.col("ended") & F.col("free"))
+    each = candidates.select("row", "repository", "owner", "span", F.sha2("span.value", 256).alias("hash"))
     count = lambda column: each.select("hash", column).distinct().groupBy("hash").agg(F.count("*").alias(f"n_{column}"))
     few = count("owner").join(count("repository"), "hash")
     few = few.where((F.col("n_owner") <= most_owners) & (F.col("n_repository") <= most_repositories))
-    live = each.join(few.select("hash"), "hash").groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("live"))
+    live = each.join(few.select("hash"), "hash").select("row", F.lit(False).alias("base"), "span")
+
+    told = spans.where(is_base).select("row", F.lit(True).alias("base"), "span").unionByName(live)
+    listed = lambda base: F.sort_array(F.collect_list(F.when(F.col("base") == base, F.col("span"))))
+    told = told.groupBy("row").agg(listed(True).alias("base"), listed(False).alias("live"))
     none = F.array().cast(f"array<{_SPAN}>")
-    return found.join(live, "doc_id", "left").select("doc_id", F.sort_array("base").alias("base"), F.coalesce("live", none).alias("live"))
+    return found.select("doc_id", "row").join(told, "row", "left").select(
+        "doc_id", F.coalesce("base", none).alias("base"), F.coalesce("live", none).alias("live")
+    )

@@ -3,7 +3,8 @@
 The trees are trained on labelled urls and see only the url itself: its length,
 path depth, share of digits, character entropy, number of parameters, and how
 often urls with the same domain suffix or the same first path segment were
-blocked in the training rows.
+blocked. These rates come from one half of the labelled urls and the trees from
+the other, so that no tree sees a rate its own label is part of.
 """
 
 from __future__ import annotations
@@ -96,15 +97,17 @@ def train(labelled: DataFrame, seed: int = 0) -> UrlModel:
     At most ``MOST_LABELLED`` distinct rows are used.
     """
     rows = labelled.select(F.col("url").alias("_url"), F.col("blocked").cast("double").alias("label")).dropna().distinct()
-    rows = stored(_lexical(rows.orderBy(F.xxhash64("_url"), "label").limit(MOST_LABELLED)), "labelled-urls")
-    keys = rows.select(F.explode(F.array("suffix", "section")).alias("key"), "label")
+    half = F.pmod(F.xxhash64(F.lit("half"), "_url"), F.lit(2)).alias("half")
+    rows = stored(_lexical(rows.orderBy(F.xxhash64("_url"), "label").limit(MOST_LABELLED)).select("*", half), "labelled-urls")
+    keys = rows.where("half = 0").select(F.explode(F.array("suffix", "section")).alias("key"), "label")
     rates = keys.groupBy("key").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("rate"))
     rates = stored(rates, "url-rates")
-    if rows.isEmpty():
+    fitted = rows.where("half = 1")
+    if fitted.isEmpty():
         return UrlModel(None, rates)
     trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=10, maxDepth=4, seed=seed)
     trees.setPredictionCol("_blocked").setRawPredictionCol("_raw").setProbabilityCol("_probability")
-    return UrlModel(trees.fit(_with_features(rows, rates)), rates)
+    return UrlModel(trees.fit(_with_features(fitted, rates)), rates)
 
 
 def judged(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataFrame:

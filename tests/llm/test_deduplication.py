@@ -182,3 +182,17 @@ def test_blocks_of_short_lines_are_found_wherever_each_line_was_first(spark):
     found = line_dedup.repeated_lines(spark.createDataFrame([(n, "\n".join(d), "x", None) for n, d in enumerate(docs)], SCHEMA))
     expected = {n: sorted(_common_lines(docs, n)) for n in range(len(docs))}
     assert {r.doc_id: r.lines for r in found.collect()} == {n: lines for n, lines in expected.items() if lines}
+
+
+def test_long_document_with_lines_of_many_others(spark):
+    """Every line of the last document, one of 6,000, comes from another document."""
+    lines = [" ".join(f"w{n}x{k}" for k in range(8)) for n in range(6000)]
+    rows = [(n, line, "", None) for n, line in enumerate(lines)] + [(9999, "\n".join([*lines, "its own last line"]), "", None)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.doc_id, r.lines) for r in found] == [(9999, list(range(6000)))]
+
+
+def test_columns_of_any_name_survive_line_deduplication(spark):
+    text = "one two three four five six seven eight nine\nown line"
+    docs = spark.createDataFrame([(1, text, 5, "a"), (2, f"{text} here", 6, "b")], "doc_id long, text string, key int, gone_lines string")
+    assert sorted(map(tuple, line_dedup.without_repeated_lines(docs).collect())) == [(1, text, 5, "a"), (2, "own line here", 6, "b")]

@@ -122,6 +122,37 @@ def test_mix_meets_targets_with_uneven_and_null_sources(spark):
     assert mixing.queued(docs.limit(0), mixing.repeating_weights(docs.limit(0))).isEmpty()
 
 
+def test_repeated_documents_are_spread_over_the_mix(spark):
+    """The small source is taken three times, so every third of the order holds it whole."""
+    rows = [(n, "w " * 10, "big", 1.0, "x") for n in range(900)] + [(1000 + n, "w " * 10, "small", 2.0, "x") for n in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, finish double, mixed_id string")
+    weights = spark.createDataFrame([("big", 1.0), ("small", 3.0)], "source string, weight double")
+    mix = mixing.mixed(docs, weights)
+    assert mix.columns == [*docs.columns, "_finish"]
+    order = [(r["_finish"], r.doc_id, r.finish) for r in mix.collect()]
+    assert order == sorted(order) and {finish for *_, finish in order} == {1.0, 2.0}
+    assert abs(len(order) - len(rows)) <= 2
+    for third in range(3):
+        part = [doc for _, doc, _ in order[third * len(order) // 3 : (third + 1) * len(order) // 3] if doc >= 1000]
+        assert abs(len(part) - 60) <= 2 and len(set(part)) >= 58
+
+
+@pytest.mark.parametrize("n_sources", [0, 1, 50])
+def test_weights_are_dealt_by_name(spark, n_sources):
+    names = sorted(f"s{n}é" for n in range(n_sources))
+    docs = spark.createDataFrame([(name,) for name in names * 3] + [(None,)], "source string").repartition(7)
+    found = {r.source: r.weight for r in mixing.repeating_weights(docs).collect()}
+    assert found == {name: 1.0 + n % 3 for n, name in enumerate([*names, None])}
+
+
+def test_rejected_documents_go_and_all_columns_stay(spark):
+    text = " ".join(f"word{n}" for n in range(40))
+    rows = [(1, text, "xx", "a", 7), (2, "too short", "xx", "b", 8), (3, None, None, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality string, reference int")
+    assert [tuple(r) for r in quality.without_rejected(docs).collect()] == rows[:1]
+    assert quality.without_rejected(docs.limit(0)).columns == docs.columns
+
+
 RECORDS = [
     ('{"messages": [{"content": "hi", "role": "user"}, {"role": "assistant", "content": null}]}', [("user", "hi"), ("assistant", "")]),
     ('{"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}', [("user", "q"), ("assistant", "a")]),
@@ -180,6 +211,41 @@ def test_rules_and_trees_judge_urls(spark):
     assert {r.verdict for r in url_filter.judged(pages, (), untrained).collect()} == {"allow"}
 
 
+def test_trees_judge_sites_with_a_path_of_its_own_for_every_url(spark):
+    """Each url has its own first path segment; a parameter tells the label in 85 % of them."""
+    rng = random.Random(6)
+    made = []
+    for n in range(1600):
+        blocked = rng.random() < 0.5
+        sign = blocked == (rng.random() < 0.85)
+        made.append((n, f"http://site.org/{rng.randrange(10**9)}/page" + "?id=x" * sign, blocked))
+    model = url_filter.train(spark.createDataFrame(made[:800], "page_id long, url string, blocked boolean"))
+    held_out = spark.createDataFrame(made[800:], "page_id long, url string, blocked boolean")
+    blocked = {r.page_id for r in url_filter.judged(held_out, (), model).where("verdict = 'block'").collect()}
+    assert sum((n in blocked) == b for n, _, b in made[800:]) >= 0.8 * 800
+
+
+def _found_secrets(text: str) -> list[tuple]:
+    """(start, kind, end) of the patterns' spans, by regular expressions."""
+    found = []
+    for kind, (pattern, group, least) in secret_scan.PATTERNS.items():
+        pattern = re.sub(r"\{\d+,\}", "+", pattern)
+        found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    order = list(secret_scan.PATTERNS)
+    return sorted(found, key=lambda span: (span[0], order.index(span[1])))
+
+
+def test_secrets_equal_a_search_by_text(spark):
+    """Made-up credentials in random order; one text is a list of 20,000 file hashes."""
+    rng = random.Random(8)
+    parts = ["password", "API-KEY", "api_key", "token", "secret", ":", "=", " ", '"', "'", "é", "AKIA", "ABCDEF0123456789", "abc123", "0af9" * 6, "x", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)]
+    texts.append("\n".join(f"{rng.getrandbits(160):040x}  file{n}" for n in range(20_000)))
+    docs = spark.createDataFrame([(n, text, "a", 1) for n, text in enumerate(texts)], "doc_id long, text string, source string, row int")
+    found = {r.doc_id: [(s.start, s.kind, s.end) for s in r.base] for r in secret_scan.secrets(docs, "source", "source").collect()}
+    assert found == {n: _found_secrets(text) for n, text in enumerate(texts)}
+
+
 def test_secrets_by_pattern_and_ownership(spark):
     """All credentials are made up for the test."""
     live, copied = "Zx9kQ2mPv7LrT4nWc8Yb1", "Ab3dEf6hIj9kLmNoPq2sT"
@@ -221,6 +287,14 @@ def test_page_text_of_unseen_layouts():
     ]
 
 
+def test_deeply_nested_pages_are_read_whole():
+    """Made-up pages of tags that are never closed, or closed without being open."""
+    page = "".join(f"<div class=c{n % 7}><b>text {n}" for n in range(50_000))
+    found = html_extraction.blocks(page + "</i></section>" * 50_000)
+    assert [text for _, text in found] == [f"text {n}" for n in range(50_000)]
+    assert html_extraction._vectors(found[-2:]).shape == (2, html_extraction.PATH_SIZE + html_extraction.WORD_SIZE + 2)
+
+
 def test_jobs_run_on_tables_with_odd_rows(spark):
     import os
 
