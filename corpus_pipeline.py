@@ -15,7 +15,7 @@ from stratus.llm.storage import stored
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judged(docs).where("quality.kept").select(docs.columns)
+    return quality.without_rejected(docs)
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix in order, with how often each document is taken."""
+    """The training mix in order; a document that is taken repeatedly is a row each time."""
     return mixing.mixed(docs, mixing.repeating_weights(docs))
 
 
