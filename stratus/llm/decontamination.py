@@ -6,13 +6,16 @@ are streamed through it and never shuffled. At each word it knows the longest
 run of words ending there that also occurs in some item. A run as long as the
 window (or an item shorter than the window, whole) is contamination.
 
-A benchmark larger than ``BLOCK_CHARS`` is split over several automata by item,
-each applied to all documents, so the memory of a task stays bounded. Texts are
-cut once, when the hits of all automata are known.
+Automata are built from a part of the items at a time and then packed into
+arrays. Those of up to ``BLOCK_CHARS`` of text are applied together; a larger
+benchmark takes several passes over the documents, so the memory of a task stays
+bounded. Texts are cut once, when the hits of all passes are known.
 """
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -22,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from .columns import unused
 from .textscan import NOT_ALPHANUMERIC, Hasher, ragged, slices, text_bytes, texts
 
 WINDOW = 10
+#: Text of the items that one pass over the documents covers; its packed automata take about 8 bytes a character.
 BLOCK_CHARS = 20_000_000
-#: Column for the hit words of a text while several automata are applied.
-MARKED = "_hit_words"
+#: Text that one automaton is built from; while it is built, it takes about 180 bytes a character.
+PART_CHARS = 2_000_000
 
 
 class Automaton:
@@ -38,25 +43,56 @@ class Automaton:
         words = Hasher().words(pa.array([text for _, text in items], pa.string()), NOT_ALPHANUMERIC)
         self.vocabulary, codes = np.unique(words.hashes, return_inverse=True)
         self.window, self.step, self.link, self.length = window, [{}], [-1], [0]
+        self.keys = [key for key, _ in items]
         spans = [codes[a:b].tolist() for a, b in zip(words.first, words.first[1:])]
         for span in spans:
             last = 0
             for code in span:
                 last = self._extend(last, code)
         self.shortest = min([window, *(len(span) for span in spans if span)])
-        self.items: list[set] = [set() for _ in self.step]
-        self.whole: list[list] = [[] for _ in self.step]
-        self.top = [self._top(state) for state in range(len(self.step))]
-        for (key, _), span in zip(items, spans):
+        self.whole: dict[int, list[tuple[int, int]]] = {}
+        windows = []
+        for item, span in enumerate(spans):
             state = 0
             for n, code in enumerate(span, 1):
                 state = self.step[state][code]
                 if n >= window:
-                    self.items[self.top[state]].add(key)
+                    windows.append((self._top(state), item))
             if 0 < len(span) < window:
-                self.whole[state].append((len(span), key))
-        for state in sorted(range(1, len(self.step)), key=self.length.__getitem__):
-            self.whole[state] = self.whole[state] + self.whole[self.link[state]]
+                self.whole.setdefault(state, []).append((len(span), item))
+        self._pack(windows)
+
+    def _pack(self, windows: list[tuple[int, int]]) -> None:
+        """Replace the tables of the construction by arrays."""
+        sizes = np.fromiter(map(len, self.step), np.int64, len(self.step))
+        n = int(sizes.sum())
+        codes = np.fromiter((code for step in self.step for code in step), np.int64, n)
+        targets = np.fromiter((target for step in self.step for target in step.values()), np.int32, n)
+        moves = np.repeat(np.arange(len(sizes)), sizes) * max(1, len(self.vocabulary)) + codes
+        order = np.argsort(moves)
+        self.moves, self.targets = array("q", moves[order].tobytes()), array("i", targets[order].tobytes())
+        del self.step
+        self.link, self.length = array("i", self.link), array("i", self.length)
+        self.top = array("i", map(self._top, range(len(self.link))))
+        found = np.unique(np.array(windows, np.int64).reshape(-1, 2), axis=0)
+        self.window_states, self.window_items = array("q", found[:, 0].tobytes()), array("i", found[:, 1].astype(np.int32).tobytes())
+
+        # The longest suffix of each state that is a whole short item.
+        self.short = array("i", [-1]) * len(self.link)
+        if self.whole:
+            for state in np.argsort(np.array(self.length), kind="stable")[1:].tolist():
+                self.short[state] = state if state in self.whole else self.short[self.link[state]]
+
+    def _next(self, state: int, code: int) -> int:
+        """Where a word leads from a state, -1 if nowhere."""
+        move = state * len(self.vocabulary) + code
+        at = bisect_left(self.moves, move)
+        return self.targets[at] if at < len(self.moves) and self.moves[at] == move else -1
+
+    def _items(self, state: int) -> set:
+        """Keys of the items with the window that ends at ``state``."""
+        low = bisect_left(self.window_states, self.top[state])
+        return {self.keys[item] for item in self.window_items[low : bisect_right(self.window_states, self.top[state])]}
 
     def _add(self, length: int, step: dict, link: int) -> int:
         self.step.append(step)
@@ -105,50 +141,56 @@ class Automaton:
         state = length = 0
         spans, keys = [], set()
         for end, code in enumerate(codes, 1):
-            while state and code not in self.step[state]:
+            target = self._next(state, code)
+            while state and target < 0:
                 state = self.link[state]
                 length = self.length[state]
-            if code in self.step[state]:
-                state = self.step[state][code]
+                target = self._next(state, code)
+            if target >= 0:
+                state = target
                 length += 1
             if length >= self.window:
                 spans.append((end - self.window, end))
-                keys |= self.items[self.top[state]]
-            for size, key in self.whole[state]:
-                if size <= length:
-                    spans.append((end - size, end))
-                    keys.add(key)
+                keys |= self._items(state)
+            short = self.short[state]
+            while short >= 0:
+                for size, item in self.whole[short]:
+                    if size <= length:
+                        spans.append((end - size, end))
+                        keys.add(self.keys[item])
+                short = self.short[self.link[short]]
         return spans, keys
 
 
-def _matches(automaton: Automaton, hasher: Hasher, column: pa.Array):
+def _matches(automata: list[Automaton], hasher: Hasher, column: pa.Array):
     """Words of a column, which of them are hit, and the items found per row."""
     words = hasher.words(column, NOT_ALPHANUMERIC)
-    codes = automaton.codes(words.hashes)
-    known = np.concatenate([[False], codes >= 0, [False]])
-    cut = np.zeros(len(codes) + 1, bool)
-    cut[words.first] = True
-    opens = np.flatnonzero(known[1:-1] & (~known[:-2] | cut[:-1]))
-    closes = np.flatnonzero(known[1:-1] & (~known[2:] | cut[1:])) + 1
-    long = closes - opens >= automaton.shortest
-    hit = np.zeros(len(codes), bool)
+    hit = np.zeros(len(words.hashes), bool)
     items: dict[int, set] = {}
-    rows = np.searchsorted(words.first, opens[long], side="right") - 1
-    for row, low, high in zip(rows.tolist(), opens[long].tolist(), closes[long].tolist()):
-        spans, keys = automaton.match(codes[low:high].tolist())
-        for a, b in spans:
-            hit[low + a : low + b] = True
-        if spans:
-            items.setdefault(row, set()).update(keys)
+    cut = np.zeros(len(hit) + 1, bool)
+    cut[words.first] = True
+    for automaton in automata:
+        codes = automaton.codes(words.hashes)
+        known = np.concatenate([[False], codes >= 0, [False]])
+        opens = np.flatnonzero(known[1:-1] & (~known[:-2] | cut[:-1]))
+        closes = np.flatnonzero(known[1:-1] & (~known[2:] | cut[1:])) + 1
+        long = closes - opens >= automaton.shortest
+        rows = np.searchsorted(words.first, opens[long], side="right") - 1
+        for row, low, high in zip(rows.tolist(), opens[long].tolist(), closes[long].tolist()):
+            spans, keys = automaton.match(codes[low:high].tolist())
+            for a, b in spans:
+                hit[low + a : low + b] = True
+            if spans:
+                items.setdefault(row, set()).update(keys)
     return words, hit, items
 
 
-def _scan(automaton: Automaton, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(automata: list[Automaton], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for batch in batches:
         column = texts(batch, "text")
         for low, high in slices(column):
-            words, hit, items = _matches(automaton, hasher, column[low:high])
+            words, hit, items = _matches(automata, hasher, column[low:high])
             places = np.flatnonzero(hit)
             first = words.first
             within = places - first[np.searchsorted(first, places, side="right") - 1]
@@ -164,12 +206,17 @@ def _scan(automaton: Automaton, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             )
 
 
-def _automata(benchmark: DataFrame, window: int) -> Iterator[Automaton]:
+def _automata(benchmark: DataFrame, window: int) -> Iterator[list[Automaton]]:
+    """The automata of each pass; items come to the Spark driver one part at a time."""
     size = benchmark.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_CHARS + 1
-    for block in range(blocks):
-        rows = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        yield Automaton(((row.item_id, row.text) for row in rows.toLocalIterator()), window)
+    parts = size // PART_CHARS + 1
+    together = max(1, BLOCK_CHARS // PART_CHARS)
+    for first in range(0, parts, together):
+        found = []
+        for part in range(first, min(first + together, parts)):
+            rows = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+            found.append(Automaton(((row.item_id, row.text) for row in rows.toLocalIterator()), window))
+        yield found
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -183,7 +230,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     """
     needed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     kind = "doc_id long, n_words long, hit_words array<long>, items array<string>"
-    found = [needed.mapInArrow(partial(_scan, automaton), kind) for automaton in _automata(benchmark, window)]
+    found = [needed.mapInArrow(partial(_scan, automata), kind) for automata in _automata(benchmark, window)]
     if len(found) == 1:
         return found[0]
     together = found[0]
@@ -193,43 +240,43 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     return together.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged)
 
 
-def _add_marked(rows: pa.RecordBatch, first: np.ndarray, hit: np.ndarray) -> None:
-    """Add the hit words that earlier automata have marked, if any."""
-    at = rows.schema.get_field_index(MARKED)
+def _add_marked(marks: str, rows: pa.RecordBatch, first: np.ndarray, hit: np.ndarray) -> None:
+    """Add the hit words that earlier passes have marked, if any."""
+    at = rows.schema.get_field_index(marks)
     if at >= 0:
         marked = rows.column(at)
         row = np.repeat(np.arange(len(marked)), marked.value_lengths().to_numpy())
         hit[first[row] + marked.flatten().to_numpy()] = True
 
 
-def _mark(automaton: Automaton, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(automata: list[Automaton], marks: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with the positions of all words hit so far; texts stay as they are."""
     hasher = Hasher()
     for batch in batches:
         column = texts(batch, "text")
         for low, high in slices(column):
             rows = batch.slice(low, high - low)
-            words, hit, _ = _matches(automaton, hasher, column[low:high])
-            _add_marked(rows, words.first, hit)
+            words, hit, _ = _matches(automata, hasher, column[low:high])
+            _add_marked(marks, rows, words.first, hit)
             places = np.flatnonzero(hit)
             within = places - words.first[np.searchsorted(words.first, places, side="right") - 1]
             marked = ragged(within, np.searchsorted(places, words.first), pa.int64())
-            kept = [name for name in rows.schema.names if name != MARKED]
-            yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in kept), marked], [*kept, MARKED])
+            kept = [name for name in rows.schema.names if name != marks]
+            yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in kept), marked], [*kept, marks])
 
 
-def _cut(automaton: Automaton, most: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(automata: list[Automaton], marks: str, most: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for batch in batches:
         place = batch.schema.get_field_index("text")
         column = texts(batch, "text")
         for low, high in slices(column):
             part = column[low:high]
-            words, hit, _ = _matches(automaton, hasher, part)
+            words, hit, _ = _matches(automata, hasher, part)
             rows = batch.slice(low, high - low)
-            _add_marked(rows, words.first, hit)
-            if MARKED in rows.schema.names:
-                rows = rows.drop_columns([MARKED])
+            _add_marked(marks, rows, words.first, hit)
+            if marks in rows.schema.names:
+                rows = rows.drop_columns([marks])
             if hit.any():
                 data, bounds = text_bytes(part)
                 new, keep = rows.column(place).to_pylist(), np.ones(len(rows), bool)
@@ -254,9 +301,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
 
     All columns stay; documents without a hit are unchanged, null texts included.
     """
-    schema = docs.schema
-    marked = StructType([*schema.fields, StructField(MARKED, ArrayType(LongType()))])
+    schema, marks = docs.schema, unused(docs, "hit_words")
+    marked = StructType([*schema.fields, StructField(marks, ArrayType(LongType()))])
     first, *others = _automata(benchmark, window)
-    for automaton in others:
-        docs = docs.mapInArrow(partial(_mark, automaton), marked)
-    return docs.mapInArrow(partial(_cut, first, most), schema)
+    for automata in others:
+        docs = docs.mapInArrow(partial(_mark, automata, marks), marked)
+    return docs.mapInArrow(partial(_cut, first, marks, most), schema)

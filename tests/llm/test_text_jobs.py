@@ -25,6 +25,7 @@ def test_contamination_equals_window_search(spark, seed, monkeypatch):
     items = [(n, text([1, 5, 12, 20][seed > 0 :])) for n in range(8)] + [(99, None), (98, ""), (None, "a b c ü " * 4)]
     docs = [(n, text([0, 3, 30, 200])) for n in range(60)] + [(60, None)]
     if seed == 2:
+        monkeypatch.setattr(decontamination, "PART_CHARS", 20)
         monkeypatch.setattr(decontamination, "BLOCK_CHARS", 40)
     found = decontamination.contamination(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
@@ -67,6 +68,7 @@ def test_decontamination_is_the_same_with_several_automata(spark, monkeypatch):
     docs = spark.createDataFrame([*docs, (99, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
     once = sorted(map(tuple, decontamination.decontaminate(docs, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "PART_CHARS", 100)
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 200)
     assert 1 < len(once) < 61
     assert sorted(map(tuple, decontamination.decontaminate(docs, benchmark).collect())) == once
