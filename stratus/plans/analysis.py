@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import calendar
-from stratus.operators import climate, coverage, distributions, enrich, joins, mart, pivots, profile, quality, ranking, reports
+from stratus.operators import climate, coverage, distributions, enrich, episodes, joins, mart, monitoring, pivots, profile, quality, ranking, reports
 from stratus.session import use_utc
 from stratus.sources import tables
 
@@ -415,3 +415,21 @@ def forecast_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.forecast_vs_normal(
         tables.forecasts(spark, data_dir), tables.observations(spark, data_dir), tables.locations(spark, data_dir)
     )
+
+
+def restated_days(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Daily means that changed because hours were loaded at ``as_of`` or later."""
+    use_utc(spark)
+    return monitoring.restated_days(tables.observations(spark, data_dir), tables.locations(spark, data_dir), as_of)
+
+
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly readings far outside what their location usually has in that calendar month."""
+    use_utc(spark)
+    return monitoring.suspect_readings(tables.observations(spark, data_dir))
+
+
+def weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken spell of one weather condition per location."""
+    use_utc(spark)
+    return episodes.weather_episodes(tables.observations(spark, data_dir), tables.locations(spark, data_dir))

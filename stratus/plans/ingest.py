@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import appends, coverage, joins, locations as loc_ops, mart, quality
+from stratus.operators import appends, coverage, joins, locations as loc_ops, mart, monitoring, quality
 from stratus.session import run_dir, run_time, shared_dir, stored, use_utc
 from stratus.sinks import csv_export, tables as sink
 from stratus import schemas
@@ -121,6 +121,11 @@ def merge_responses(
     return sink.read_fact_table(spark, facts_path)
 
 
+def sent_hours(responses: DataFrame, stored_locations: DataFrame) -> DataFrame:
+    """One row per location-hour of the usable answers, the answer fetched last."""
+    return payloads.latest_hours(payloads.usable_hours(payloads.classify(responses, stored_locations)))
+
+
 @dataclass
 class ReloadResult:
     """Outcome of rebuilding the fact table from staged files."""
@@ -454,3 +459,10 @@ def dashboard_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'dashboard_daily_mart')}/daily_weather"
     sink.write_daily_table(days, target)
     return sink.read_daily_table(spark, target)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the hours of the saved answers reached the fact table, per location, year and column."""
+    use_utc(spark)
+    sent = sent_hours(tables.api_responses(spark, data_dir), tables.locations(spark, data_dir))
+    return monitoring.load_reconciliation(sent, tables.observations(spark, data_dir))

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.sources import payloads
-from stratus.streaming import merge
-from stratus.session import run_time, shared_dir
+from stratus.session import run_time
+
+HOUR = ["location_id", "observed_at"]
 
 
 def start(
@@ -35,11 +36,10 @@ def start(
     clock=run_time,
 ) -> StreamingQuery:
     """Run the ingestion stream, writing per-batch hour winners and quarantined answers under ``out_dir``."""
-    shared_dir(responses.sparkSession)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         written_at: dt.datetime = clock()
-        classified = payloads.classify(batch, locations).drop("body", "_body").checkpoint(eager=True)
+        classified = payloads.classify(batch, locations).drop("body", "_body").persist()
         classified.where(F.col("reason").isNotNull()).select(
             "response_id", "request_id", "location_id", "fetched_at", "http_status", "reason"
         ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
@@ -47,6 +47,7 @@ def start(
         hours.withColumn("created_at", F.lit(written_at).cast("timestamp")).write.mode("overwrite").parquet(
             f"{out_dir}/hours/batch_id={batch_id}"
         )
+        classified.unpersist()
 
     writer = responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -55,20 +56,11 @@ def start(
 
 def fact_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current fact table: for every location-hour the row of the answer fetched last."""
-    latest = merge.merged(spark, out_dir, "hours", HOUR_KEYS, _fetch_order)
-    return payloads.to_fact_rows(latest.withColumnRenamed("created_at", "_written_at"), F.col("_written_at"))
-
-
-def compact(spark: SparkSession, out_dir: str) -> int | None:
-    """Snapshot the current hour winners so later reads skip the batches written so far."""
-    return merge.compact(spark, out_dir, "hours", HOUR_KEYS, _fetch_order)
-
-
-HOUR_KEYS = ["location_id", "observed_at"]
-
-
-def _fetch_order():
-    return F.struct("fetched_at", "response_id")
+    hours = spark.read.parquet(f"{out_dir}/hours")
+    values = F.struct(*[c for c in hours.columns if c not in (*HOUR, "batch_id")])
+    latest = hours.groupBy(*HOUR).agg(F.max_by(values, F.struct("fetched_at", "response_id")).alias("_latest"))
+    latest = latest.select(*HOUR, "_latest.*").withColumnRenamed("created_at", "_written_at")
+    return payloads.to_fact_rows(latest, F.col("_written_at"))
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -6,12 +6,9 @@ watermark: a row for an old hour still updates its day, so nothing is dropped
 for lateness, and the state holds one small row per city-day (or per
 city-description), not the observations.
 
-Each micro-batch writes the keys it changed (update mode) under
-``updates/batch_id=<n>``, overwriting that folder, so a batch replayed after a
-restart rewrites the same output instead of adding to it. The current report
-is the newest row of every key (see :mod:`stratus.streaming.merge`, which
-also compacts), and means are finished from exact decimal sums and counts
-only then.
+After each micro-batch the whole report (complete output mode) replaces the one
+written before. A batch that is replayed after a restart writes the same report
+again. Means are finished from exact decimal sums and counts on reading.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators import joins
-from stratus.streaming import merge
 
 
 def _join(observations: DataFrame, locations: DataFrame) -> DataFrame:
@@ -50,40 +46,25 @@ def condition_state(observations: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def start(state: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregate, writing each batch's changed keys under ``out_dir/updates``."""
-    updates = f"{out_dir}/updates"
+    """Run a streaming aggregate that keeps its whole result in the table at ``out_dir``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(out_dir)
 
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-DAILY_KEYS = ["city", "observation_date"]
-CONDITION_KEYS = ["city", "weather_description"]
-
-
-def current(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key: the latest snapshot plus the batches written after it."""
-    return merge.merged(spark, out_dir, "updates", keys)
-
-
-def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
-    """Snapshot the current rows so later reads skip the batches written so far."""
-    return merge.compact(spark, out_dir, "updates", keys)
-
-
 def _rounded(sum_col: str, n_col: str):
     return F.round(F.try_divide(F.col(sum_col), F.col(n_col)), 2).cast("double")
 
 
 def daily_summary_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current daily summary: rounded means, extremes and row counts per city name and day."""
-    state = current(spark, out_dir, DAILY_KEYS)
+    state = spark.read.parquet(out_dir)
     return state.select(
         "city",
         "observation_date",
@@ -98,7 +79,7 @@ def daily_summary_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def condition_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current rows per city name and weather description, most frequent first within a city."""
-    state = current(spark, out_dir, CONDITION_KEYS)
+    state = spark.read.parquet(out_dir)
     return state.select("city", "weather_description", F.col("count").cast("bigint")).orderBy(
         F.asc_nulls_last("city"), F.desc("count"), F.asc_nulls_last("weather_description")
     )

@@ -129,39 +129,3 @@ def test_stream_ingest_keeps_latest_answer_across_restart(spark):
     )
     reasons = {r.response_id: r.reason for r in stream_ingest.quarantine(spark, out).collect()}
     assert reasons == {4: "unknown_location", 9: "no_response"}
-
-
-def test_compaction_keeps_results(spark):
-    base = tempfile.mkdtemp(prefix="stratus-stream-")
-    landing, out, checkpoint = f"{base}/landing", f"{base}/daily", f"{base}/cp"
-    locations = _locations(spark)
-    _land(spark, FIRST, schemas.OBSERVATION, landing)
-    stream = stream_sources.observation_stream(spark, landing)
-    stream_reports.start(stream_reports.daily_state(stream, locations), out, checkpoint).awaitTermination()
-    assert stream_reports.compact(spark, out, stream_reports.DAILY_KEYS) == 0
-    _land(spark, SECOND, schemas.OBSERVATION, landing)
-    stream = stream_sources.observation_stream(spark, landing)
-    stream_reports.start(stream_reports.daily_state(stream, locations), out, checkpoint).awaitTermination()
-    full = joins.full_table(spark.createDataFrame(FIRST + SECOND, schemas.OBSERVATION), locations)
-    ok, diff = rows_equal(
-        stream_reports.daily_summary_result(spark, out).collect(), reports.daily_summary(full).collect(), ordered=True
-    )
-    assert ok, diff
-    assert stream_reports.compact(spark, out, stream_reports.DAILY_KEYS) == 1
-    ok, diff = rows_equal(
-        stream_reports.daily_summary_result(spark, out).collect(), reports.daily_summary(full).collect(), ordered=True
-    )
-    assert ok, diff
-
-
-def test_ingest_compaction_keeps_winners(spark):
-    base = tempfile.mkdtemp(prefix="stratus-stream-")
-    landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/cp"
-    locations = _locations(spark)
-    _land(spark, [_answer(3, "L1", "2026-01-09 00:00", [5.0, 6.0])], schemas.API_RESPONSE, landing)
-    stream_ingest.start(stream_sources.response_stream(spark, landing), locations, out, checkpoint).awaitTermination()
-    assert stream_ingest.compact(spark, out) == 0
-    _land(spark, [_answer(1, "L1", "2026-01-02 00:00", [1.0, 2.0, 3.0])], schemas.API_RESPONSE, landing)
-    stream_ingest.start(stream_sources.response_stream(spark, landing), locations, out, checkpoint).awaitTermination()
-    facts = {r.observed_at.hour: float(r.temperature) for r in stream_ingest.fact_table(spark, out).collect()}
-    assert facts == {0: 5.0, 1: 6.0, 2: 3.0}
