@@ -41,7 +41,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, distances from its language, and verdict."""
-    found = quality.judged(_table(spark, data_dir, "documents"))
+    found = quality.judged(_table(spark, data_dir, "documents"), carry=["doc_id"])
     return found.select("doc_id", "quality.*")
 
 

@@ -7,17 +7,18 @@ rules on length and repetition. Short documents are judged by the plain rules
 only, since their histograms are noise.
 
 Everything is built-in column expressions on one row at a time; the only
-shuffle is the mean per language.
+shuffle is the mean per language. Each text is read and measured once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .columns import unused
+from .storage import stored
 
 #: The most common words of each known language.
 COMMON_WORDS = {
@@ -134,10 +135,8 @@ def _distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)) / 2)
 
 
-def references(docs: DataFrame, least_chars: int) -> DataFrame:
-    """(lang, reference): mean histograms of the known languages, one row each at most."""
-    known = docs.where(F.col("lang").isin(*COMMON_WORDS) & (F.char_length("text") >= least_chars))
-    shares = known.select("lang", _shares(F.col("text"), F.col("lang")).alias("own"))
+def references(shares: DataFrame) -> DataFrame:
+    """(lang, reference): the mean histograms of each language of ``shares`` (lang, own)."""
     mean = lambda name, n: F.array(*[F.avg(F.col("own")[name][k]) for k in range(n)]).alias(name)
     return shares.groupBy("lang").agg(
         F.struct(mean("characters", len(CLASSES) + 2), mean("words", N_COMMON + 1)).alias("reference")
@@ -150,6 +149,7 @@ def judged(
     most_character_distance: float = 0.3,
     most_word_distance: float = 0.29,
     name: str = "quality",
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """``docs`` with a struct column ``name``: counts, both distances, ``base_failed`` and ``kept``.
 
@@ -159,25 +159,27 @@ def judged(
     when it has fewer common words than usual and is as far from the reference
     as a text without any; how far that is depends on the language.
     Shorter documents and those of other or no language have null distances and
-    are not judged by them. Null texts count as empty. All columns of ``docs``
-    stay as they are; none may be called ``name``.
+    are not judged by them. Null texts count as empty. The columns of ``docs``
+    to ``carry`` (all of them) stay as they are; none may be called ``name``.
+    Every text is measured once, and its measures are stored with these columns.
     """
     needed = [F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("lang").cast("string").alias("lang")]
-    reference = references(docs.select(*needed), least_chars)
-    docs = docs.select(F.struct("*").alias("row"), *needed)
     text, lang = F.col("text"), F.col("lang")
+    judgeable = lang.isin(*COMMON_WORDS) & (F.char_length(text) >= least_chars)
+    rows = docs.select(F.struct(*carry).alias("row"), *needed)
+    rows = rows.select("row", "lang", _counts(text).alias("_counts"), F.when(judgeable, _shares(text, lang)).alias("own"))
+    rows = stored(rows, "measured-texts")
+
     no_common = F.array(*[F.lit(0.0)] * N_COMMON, F.lit(1.0))
-    reference = reference.toDF("_lang", "_reference").withColumn("_farthest", _distance(no_common, F.col("_reference.words")))
-    reference = F.broadcast(reference)
-    rows = docs.join(reference, (lang == F.col("_lang")) & (F.char_length(text) >= least_chars), "left")
-    own = F.when(F.col("_lang").isNotNull(), _shares(text, lang))
-    rows = rows.withColumns({"_counts": _counts(text), "_own": own})
-    distances = [_distance(F.col("_own")[k], F.col("_reference")[k]) for k in ("characters", "words")]
+    reference = references(rows.where("own IS NOT NULL").select("lang", "own")).toDF("_lang", "_reference")
+    reference = reference.withColumn("_farthest", _distance(no_common, F.col("_reference.words")))
+    rows = rows.join(F.broadcast(reference), (lang == F.col("_lang")) & F.col("own").isNotNull(), "left")
+    distances = [_distance(F.col("own")[k], F.col("_reference")[k]) for k in ("characters", "words")]
     rows = rows.withColumn("_distances", F.array(*distances))
     n_words, n_repeat = F.col("_counts.words.n_words"), F.col("_counts.words.n_repeat_words")
     base_failed = (n_words < 20) | (100 * n_repeat > 30 * n_words)
     characters, words = F.col("_distances")[0], F.col("_distances")[1]
-    usual = F.element_at("_own.words", -1) < F.element_at("_reference.words", -1)
+    usual = F.element_at("own.words", -1) < F.element_at("_reference.words", -1)
     common = usual | (words < NO_COMMON_WORDS * F.col("_farthest"))
     fits = F.coalesce((characters <= most_character_distance) & (words <= most_word_distance) & common, F.lit(True))
     result = F.struct(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -95,6 +96,27 @@ def test_quality_counts_and_verdicts(spark):
     assert found[105].n_dup_lines == 2
 
 
+def test_quality_counts_equal_a_count_by_word(spark):
+    rng = random.Random(9)
+    parts = ["a", "B", "#x", "ü|", " ", "\n", "\n", "\t ", "one two three four five six seven eight nine ", "$%&<>*", "\x1c", " "]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(300)] + ["w " * 50_000, None]
+    expected = {}
+    for n, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows: dict[tuple, list[int]] = {}
+        for i in range(len(words) - 7):
+            windows.setdefault(tuple(words[i : i + 8]), []).append(i)
+        repeated = {i + k for starts in windows.values() if len(starts) > 1 for i in starts for k in range(8)}
+        symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+        failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        expected[n] = (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed)
+    docs = spark.createDataFrame([(n, text, "en") for n, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = quality.judged(docs).select("doc_id", "quality.*").collect()
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert {r.doc_id: tuple(r[name] for name in names) for r in found} == expected
+
+
 @pytest.mark.parametrize("n_menus", [1, 20])
 def test_texts_without_common_words_are_rejected_in_every_language(spark, n_menus):
     rng = random.Random(2)
@@ -183,6 +205,21 @@ def test_formatted_conversations_read_back(spark):
     assert [(t.role, t.text) for t in turns] == [(role, text or "") for _, _, role, text in rows]
 
 
+def test_digests_of_formatted_conversations(spark):
+    """Made-up turns, some with what looks like a marker, against digests of the turns as they are."""
+    rng = random.Random(10)
+    parts = ["</turn>", "<turn user>", "\\", "<", "ä", "\n", " ", "text"]
+    convs = {n: [(rng.choice(["user", "assistant", "", "tool"]), "".join(rng.choices(parts, k=rng.randrange(9)))) for _ in range(1 + n % 6)] for n in range(60)}
+    rows = [(n, k, role or None, text or None) for n, turns in convs.items() for k, (role, text) in enumerate(turns)]
+    found = jobs.formatted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = {}
+    for n, turns in convs.items():
+        learnt = "".join(text for role, text in turns if role == "assistant")
+        expected[n] = (len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(learnt), digest(learnt))
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found} == expected
+
+
 RULES = (url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"))
 
 
