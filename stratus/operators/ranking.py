@@ -48,7 +48,7 @@ def with_draw(df: DataFrame, seed: int = 42) -> DataFrame:
     ``df`` must be read straight from files. Keys do not depend on how files are
     split or in which order rows arrive, so a seed always draws the same rows.
     """
-    return df.withColumn(DRAW, F.xxhash64(F.lit(int(seed)), "_metadata.file_name", "_metadata.row_index"))
+    return df.withColumn(DRAW, F.xxhash64(F.lit(int(seed)), "_metadata.file_path", "_metadata.row_index"))
 
 
 def take_drawn(df: DataFrame, n: int = 10) -> DataFrame:

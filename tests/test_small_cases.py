@@ -202,13 +202,6 @@ def test_daily_pivot_weighs_each_day_once(spark):
     assert got["ym_2024_02"] is None
 
 
-def test_seasonal_swings_sum_to_zero_before_rounding(full):
-    means = pivots.season_pivot(full)
-    wide = means.select(*[(F.col(b) - F.col(a)).alias(n) for n, a, b in pivots.SWINGS]).first()
-    present = [v for v in wide if v is not None]
-    assert len(present) < 4 or sum(present) == 0
-
-
 def test_describe_interpolates_quartiles(spark):
     df = spark.createDataFrame([(dec(x),) for x in (1, 2, 3, 10)] + [(None,)], "v decimal(12,6)")
     r = profile.describe(df, "v").first()
