@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import calendar
-from stratus.operators import climate, coverage, distributions, enrich, episodes, joins, mart, monitoring, pivots, profile, quality, ranking, reports
+from stratus.operators import climate, coverage, distributions, enrich, episodes, joins, mart, models, monitoring, pivots, profile, quality, ranking, reports
 from stratus.session import use_utc
 from stratus.sources import tables
 
@@ -433,3 +433,15 @@ def weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken spell of one weather condition per location."""
     use_utc(spark)
     return episodes.weather_episodes(tables.observations(spark, data_dir), tables.locations(spark, data_dir))
+
+
+def climate_groups(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Stored locations grouped by how their weather behaves, with their climate profiles."""
+    use_utc(spark)
+    return models.climate_groups(tables.observations(spark, data_dir), tables.locations(spark, data_dir), k)
+
+
+def daily_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature of each day of 2025 per location, predicted from the days before it."""
+    use_utc(spark)
+    return models.daily_temperature_forecast(tables.observations(spark, data_dir))
