@@ -75,9 +75,26 @@ def test_decontamination_is_the_same_with_several_automata(spark, monkeypatch):
     assert sorted(map(tuple, decontamination.decontaminate(docs, benchmark).collect())) == once
 
 
+COMMON_WORDS = {
+    "de": "der die und in den von zu das mit ist nicht ein",
+    "en": "the of and to in a is that for it was with",
+    "fr": "de la le et les des en un du une que est",
+    "hi": "के में है की और से को का एक यह पर भी",
+    "nl": "de van een het en in is dat op te zijn met",
+}
+
+
+def test_common_words_weigh_each_document_alike(spark):
+    words = "the of and to in is that for it was with by".split()
+    rows = [("en", " ".join(words[: n + 1] * 3 + ["|", "a1", "x."])) for n in range(12)] + [("en", " ".join(words))] * 19
+    rows += [("en", "spam " * 9000), ("en", ""), ("hi", COMMON_WORDS["hi"]), ("xx", "too few words"), ("yy", None)]
+    found = {r.lang: r.common for r in quality.common_words(spark.createDataFrame(rows, "lang string, text string")).collect()}
+    assert found == {"en": words, "hi": sorted(COMMON_WORDS["hi"].split())}
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(1)
-    usual = [*quality.COMMON_WORDS["en"], *(f"word{chr(97 + k)}" for k in range(20))]
+    usual = [*COMMON_WORDS["en"].split(), *(f"word{chr(97 + k)}" for k in range(20))]
     good = [(n, "\n".join(" ".join(rng.choices(usual, k=12)) for _ in range(15)), "en") for n in range(30)]
     odd = [
         (100, " | ".join(f"{k}{k}#%" for k in range(200)), "en"),
@@ -122,7 +139,8 @@ def test_texts_without_common_words_are_rejected_in_every_language(spark, n_menu
     rng = random.Random(2)
     other = [f"wort{chr(97 + a)}{chr(97 + b)}" for a in range(26) for b in range(20)]
     rows = []
-    for lang, common in quality.COMMON_WORDS.items():
+    for lang, common in COMMON_WORDS.items():
+        common = common.split()
         for n in range(20):
             words = [rng.choice(common if rng.random() < 0.15 else other) for _ in range(200)]
             rows.append((f"{lang} text {n}", " ".join(words), lang))
