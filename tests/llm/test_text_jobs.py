@@ -361,3 +361,61 @@ def test_jobs_run_on_tables_with_odd_rows(spark):
         assert job(spark, folder).select("doc_id").distinct().count() == n
     pages = spark.read.parquet(f"{folder}/pages.parquet").count()
     assert jobs.page_texts(spark, folder).count() == jobs.url_verdicts(spark, folder).count() == pages
+
+
+DOCUMENT_JOBS = (
+    jobs.line_deduplication,
+    jobs.passage_deduplication,
+    jobs.near_duplicates,
+    jobs.source_mix,
+    jobs.document_quality,
+    jobs.secret_spans,
+    jobs.benchmark_contamination,
+    jobs.document_tokens,
+)
+
+
+def _write(spark, folder, documents: str, benchmark: str, pages: str) -> str:
+    for name, query in (("documents", documents), ("benchmark", benchmark), ("pages", pages)):
+        spark.sql(query).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_jobs_on_empty_tables(spark, tmp_path):
+    folder = _write(
+        spark,
+        tmp_path,
+        "SELECT 1L AS doc_id, 'a' AS text, 'en' AS lang, 'a' AS source WHERE false",
+        "SELECT 1L AS item_id, 'a' AS text WHERE false",
+        "SELECT 1L AS page_id, 'a' AS url, 'a' AS html WHERE false",
+    )
+    for job in (*DOCUMENT_JOBS, jobs.page_texts, jobs.url_verdicts):
+        assert job(spark, folder).collect() == [], job.__name__
+    turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    assert jobs.formatted_conversations(turns).collect() == []
+
+
+def test_further_columns_change_no_result(spark, tmp_path):
+    """Made-up texts, with a made-up password; the further columns are named like those that the jobs compute."""
+    text = "concat_ws(' ', transform(sequence(1, 80), x -> concat('word', (x * (id % 7 + 1)) % 31)), '\\npassword: abcdefgh\\n')"
+    documents = f"SELECT id AS doc_id, IF(id = 3, NULL, {text}) AS text, 'en' AS lang, IF(id % 4 = 0, NULL, 'a') AS source FROM range(30)"
+    benchmark = f"SELECT id AS item_id, {text} AS text FROM range(2)"
+    pages = "SELECT id AS page_id, concat('http://x.net/', id) AS url, concat('<p>some text ', id, '</p>') AS html FROM range(20)"
+    names = (
+        "size order part served times finish rounds taken target weight row words shares own common quality kept reason run line "
+        "lines seed key value base live spans hash hit_words items n_words n_tokens n_bytes component_id n_shingles owner repository"
+    )
+    more = ", ".join(f"IF(rand(1) < 0.5, NULL, 'x') AS `{name}`" for name in names.split())
+    more_pages = ", ".join(f"CAST(NULL AS string) AS `{name}`" for name in "host path rule verdict text n_chars features label blocks".split())
+    plain = _write(spark, tmp_path / "plain", documents, benchmark, pages)
+    further = _write(
+        spark,
+        tmp_path / "further",
+        f"SELECT *, {more} FROM ({documents})",
+        f"SELECT *, {more} FROM ({benchmark})",
+        f"SELECT *, {more_pages} FROM ({pages})",
+    )
+    for job in (*DOCUMENT_JOBS, jobs.url_verdicts, jobs.page_texts):
+        columns = job(spark, plain).columns
+        found = [sorted(map(str, job(spark, folder).select(columns).collect())) for folder in (plain, further)]
+        assert found[0] == found[1], job.__name__
