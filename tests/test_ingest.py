@@ -131,6 +131,33 @@ def test_flatten_fails_naming_the_answer(spark):
         payloads.hourly_flatten(df).collect()
 
 
+def test_conformed_hours_leave_out_answers_that_cannot_be_loaded(spark, locations):
+    rows = [
+        response(1, text=body(drop=("surface_pressure",))),
+        response(2, text=body(drop=("weather_code",))),
+        response(3, text=body(ragged=True)),
+        response(4, loc="L2", text=body(n=2)),
+        response(5, loc="L2", text=body(n=1)),
+        response(6, loc="L9", text=body()),
+    ]
+    folder = fresh_dir()
+    spark.createDataFrame(rows, schemas.API_RESPONSE).write.parquet(f"{folder}/api_response.parquet")
+    locations.write.parquet(f"{folder}/weather_location.parquet")
+    table = ingest.conform_table(spark, folder)
+    assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in schemas.OBSERVATION]
+    got = table.orderBy("location_id", "observed_at").collect()
+    assert [(r.location_id, r.observed_at.hour, r.weather_code) for r in got] == [
+        ("L1", 21, 95),
+        ("L1", 22, 3),
+        ("L1", 23, 0),
+        ("L2", 21, 95),
+        ("L2", 21, 95),
+        ("L2", 22, 3),
+    ]
+    assert [r.pressure for r in got] == [None] * 3 + [Decimal("1012.3")] * 3
+    assert all(r.id is None and r.created_at is not None for r in got)
+
+
 def test_ingest_picks_latest_answer_and_is_repeatable(spark, locations):
     seed = spark.createDataFrame([(1, "Portland", "OR", "USA", Decimal("1.0"), Decimal("2.0"))], schemas.LOCATION_SEED)
     older = body(n=2)
