@@ -55,7 +55,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _field(i: int) -> Column:
-    return F.element_at(F.col("_fields"), i + 1)
+    """A field of a split line; NULL if the line is too short, as lines of invalid files may be read before they are left out."""
+    return F.get(F.col("_fields"), F.lit(i))
 
 
 def _blank_or(c: Column, pattern: str, fits: Column) -> Column:

@@ -458,6 +458,14 @@ def test_append_job_on_a_made_up_table_folder(spark, locations, staged):
         ingest.csv_file_append(spark, data_dir, folder="f", file_name="good_a.csv")
 
 
+def test_short_lines_of_invalid_files_do_not_stop_the_rows_of_valid_ones(spark, locations):
+    lines = lines_of("f", "good.csv", [HEADER, line(0), line(1, loc="L2")]) + lines_of("f", "cut.csv", [HEADER, line(2), "id-3"])
+    df = spark.createDataFrame(lines, schemas.STAGED_CSV_LINE)
+    valid = staged_csv.file_report(df, locations).where("valid")
+    rows = staged_csv.typed_rows(df.join(valid, ["folder", "file_name"], "left_semi"), F.lit(T0))
+    assert [r.id for r in rows.where("location_id = 'L1'").collect()] == ["id-0"]
+
+
 def test_values_that_overflow_their_column_invalidate_the_file(spark, locations):
     big = "id-1,L1,2024-01-01T01:00,1234567.5,0.5,81.0,1012.0,3.2,3.0,Clear"
     huge_code = "id-2,L1,2024-01-01T02:00,1.5,0.5,81.0,1012.0,3.2,99999999999.0,Clear"
