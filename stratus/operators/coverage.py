gap_filled_series: shuffle and sort the hours once

Symptom: gap_filled_series wrote 417 MB of shuffle for a 70 MB table of 2.4 million observations.
Evidence: Its plan had two exchanges and two sorts: one by location and hour to drop repeated hours, one by location and stretch of time to look for neighbours of a gap.
Fix: Rows are partitioned by location and stretch first, and repeated hours are dropped within a stretch, so both steps share one exchange and one sort. latest_per_hour takes the columns to stay within; without them it works as before.
Effect: at 1 GB of input CPU 868 -> 659 s, shuffle 4.29 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 285 -> 201 MB; at 6 GB of input CPU 3656 -> 3006 s, shuffle 27.16 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 797 -> 667 s, shuffle 4.29 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 285 -> 201 MB.

@@ -50,13 +50,15 @@ def hourly_coverage(locations: DataFrame, observations: DataFrame, years: Sequen
     )
 
 
-def latest_per_hour(observations: DataFrame) -> DataFrame:
+def latest_per_hour(observations: DataFrame, *within: str) -> DataFrame:
     """One row per location-hour: the latest load, ties to the smallest id.
 
     Few rows repeat, so combining before the shuffle would save nothing: rows are
-    shuffled once, by location and hour, and sorted once.
+    shuffled once, by location and hour, and sorted once. Given columns to stay
+    ``within``, it is one row per location-hour for each of their values; rows
+    already partitioned by location and these columns are not shuffled again.
     """
-    return _first_of(observations.where(F.col("observed_at").isNotNull()), "location_id", "observed_at")
+    return _first_of(observations.where(F.col("observed_at").isNotNull()), "location_id", *within, "observed_at")
 
 
 def _first_of(rows: DataFrame, *key: str | Column) -> DataFrame:

@@ -72,13 +72,17 @@ def gap_filled_series(observations: DataFrame, most_hours: int = 6) -> DataFrame
     apart. Hours without a row appear only if something was filled.
 
     A location's time is worked on in stretches, with the rows near an edge in
-    both, so a location with very many hours spreads over tasks.
+    both, so a location with very many hours spreads over tasks. Repeated hours
+    are dropped within a stretch too, so rows are shuffled and sorted once.
     """
     reach = most_hours * HOUR
-    rows = coverage.latest_per_hour(observations.select("id", "location_id", "observed_at", *schemas.MEASURE_COLUMNS, "created_at"))
     at, stretch = F.unix_micros("observed_at"), lambda micros: F.floor(micros / F.lit(STRETCH))
     near = F.array_distinct(F.array(*[stretch(at + shift) for shift in (-reach, 0, reach)]))
-    rows = rows.select("location_id", at.alias("_at"), *schemas.MEASURE_COLUMNS, F.explode(near).alias("_stretch"))
+    rows = observations.select(
+        "id", "location_id", at.alias("observed_at"), *schemas.MEASURE_COLUMNS, "created_at", F.explode(near).alias("_stretch")
+    )
+    rows = coverage.latest_per_hour(rows.repartition("location_id", "_stretch"), "_stretch")
+    rows = rows.drop("id", "created_at").withColumnRenamed("observed_at", "_at")
 
     order = Window.partitionBy("location_id", "_stretch").orderBy("_at")
     known = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.col("_at").alias("at"), F.col(c).alias("value")))

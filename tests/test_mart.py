@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.operators import mart, profile
+from stratus.sources import tables
 
 LOADED = dt.datetime(2026, 1, 1)
 START = dt.datetime(2024, 1, 30, 22)
@@ -58,6 +60,23 @@ def test_filling_does_not_depend_on_how_time_is_cut(spark, monkeypatch):
     assert len(whole) == 90
 
 
+def test_repeated_hours_count_once_by_their_latest_load_in_every_stretch(spark, monkeypatch):
+    monkeypatch.setattr(mart, "STRETCH", 13 * mart.HOUR)
+    late, hours = LOADED + dt.timedelta(days=1), range(0, 41, 4)
+    revised = _hours(spark, [("a", h, h, 0) for h in hours]).withColumn("created_at", F.lit(late))
+    first = _hours(spark, [("a", h, 99, 0) for h in hours] + [("b", 1, None, 0)])
+    no_time = first.withColumn("observed_at", F.lit(None).cast("timestamp"))
+    found = mart.gap_filled_series(first.union(revised).union(revised).union(no_time)).orderBy("location_id", "observed_at").collect()
+    assert [(r.location_id, r.temperature, r.filled_count) for r in found] == [
+        *[("a", h, int(h % 4 > 0)) for h in range(41)], ("b", None, 0),
+    ]
+
+
+def test_gap_filling_shuffles_and_sorts_rows_once(spark, tiny_dir):
+    plan = mart.gap_filled_series(tables.observations(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1
+
+
 def test_days_have_their_main_condition_and_place(spark):
     rows = [("a", 0, 1.005, 95), ("a", 1, None, 0), ("a", 2, 5, None), ("a", 3, 6, 63), ("a", 4, 7, 61), ("a", 5, 7, 0), ("x", 0, 1, 0)]
     places = spark.createDataFrame([("a", "A", None)], "id string, city string, state string")
