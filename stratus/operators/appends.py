@@ -18,21 +18,26 @@ from pyspark.sql import functions as F
 from stratus.session import stored
 
 FILE = ["folder", "file_name"]
-HOUR = ["location_id", "observed_at"]
 
 
 def _keys(rows: DataFrame, *carry: str) -> DataFrame:
     """Two keys per row: its id and its location-hour."""
     hour = F.concat(F.lit("hour "), F.unix_micros("observed_at").cast("string"), F.lit(" "), "location_id")
-    keys = F.array_compact(F.array(F.concat(F.lit("id "), "id"), hour))
-    return rows.select(*carry, F.explode(keys).alias("key"))
+    keys = F.array(F.concat(F.lit("id "), "id"), hour)
+    return rows.select(*carry, F.explode(keys).alias("key")).where("key IS NOT NULL")
 
 
-def _taken(rows: DataFrame, observations: DataFrame) -> DataFrame:
-    """The keys of ``rows`` that the table has; only matching rows of the table are turned into keys."""
-    ids = observations.select("id").join(rows.select("id").distinct(), "id", "left_semi")
-    hours = observations.select(*HOUR).join(rows.select(*HOUR).distinct(), HOUR, "left_semi")
-    return _keys(ids.unionByName(hours, allowMissingColumns=True)).distinct()
+def _taken(rows: DataFrame, claims: DataFrame, observations: DataFrame) -> DataFrame:
+    """The keys of ``claims`` that the table has, found in one pass over the table.
+
+    ``claims`` are the keys of ``rows``. These hold a few location-years, and
+    only there can a location-hour be taken; ids are looked for everywhere.
+    """
+    place_year = ["location_id", F.year("observed_at").alias("year")]
+    staged = stored(rows.select(*place_year).distinct().withColumn("staged", F.lit(True)), "staged-years")
+    table = observations.select("id", "observed_at", *place_year).join(staged, ["location_id", "year"], "left")
+    near = table.withColumn("observed_at", F.when(F.col("staged"), F.col("observed_at")))
+    return stored(_keys(near).join(claims, "key", "left_semi").distinct(), "taken-keys")
 
 
 def first_come(claims: DataFrame) -> DataFrame:
@@ -60,8 +65,8 @@ def refused_files(rows: DataFrame, observations: DataFrame) -> DataFrame:
     Files count in this order; names compare by code point.
     """
     claims = stored(_keys(rows, *FILE).groupBy(*FILE, "key").agg(F.count("*").alias("n")), "staged-keys")
-    repeated = claims.where("n > 1").select(*FILE, F.lit("repeated_key").alias("reason"))
-    known = claims.join(_taken(rows, observations), "key", "left_semi").select(*FILE, F.lit("stored_key").alias("reason"))
-    alone = stored(repeated.unionByName(known).groupBy(*FILE).agg(F.min("reason").alias("reason")), "refused-files")
+    known = claims.join(_taken(rows, claims, observations).withColumn("taken", F.lit(True)), "key", "left")
+    reason = F.when(F.col("n") > 1, "repeated_key").when(F.col("taken"), "stored_key")
+    alone = stored(known.groupBy(*FILE).agg(F.min(reason).alias("reason")).where("reason IS NOT NULL"), "refused-files")
     later = first_come(claims.drop("n").join(alone, FILE, "left_anti"))
     return alone.unionByName(later.withColumn("reason", F.lit("key_of_earlier_file")))
